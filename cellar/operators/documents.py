@@ -46,7 +46,7 @@ def _patch_key() -> Column:
     return F.struct("issued", "patch_id")
 
 
-def _set_fields(patches: DataFrame) -> DataFrame:
+def set_field_rows(patches: DataFrame) -> DataFrame:
     """``(doc_id, field, value, key)`` for every top-level field of every set patch."""
     return (patches.filter(F.col("mode") == "set")
             .select("doc_id", _patch_key().alias("key"),
@@ -67,7 +67,7 @@ def _merge(doc: Column, updates: Column) -> Column:
     return F.to_variant_object(F.map_concat(kept, updates))
 
 
-def _latest_replacements(patches: DataFrame) -> DataFrame:
+def latest_replacements(patches: DataFrame) -> DataFrame:
     return (patches.filter(F.col("mode") == "replace").groupBy("doc_id")
             .agg(F.max(_patch_key()).alias("rkey"), F.max_by("body", _patch_key()).alias("rbody")))
 
@@ -77,7 +77,7 @@ def replace_docs(docs: DataFrame, patches: DataFrame) -> DataFrame:
 
     ``source`` is ``original``, ``replaced`` or ``inserted``.
     """
-    rep = _latest_replacements(valid_patches(patches).good).select("doc_id", "rbody")
+    rep = latest_replacements(valid_patches(patches).good).select("doc_id", "rbody")
     joined = docs.select("doc_id", "doc").join(rep, "doc_id", "full")
     return joined.select(
         "doc_id",
@@ -93,7 +93,7 @@ def set_fields(docs: DataFrame, patches: DataFrame) -> DataFrame:
     not named are kept; patches for unknown ids do nothing. Returns the
     documents that received a patch.
     """
-    updates = _winning_fields(_set_fields(valid_patches(patches).good))
+    updates = _winning_fields(set_field_rows(valid_patches(patches).good))
     return (docs.select("doc_id", "doc").join(updates, "doc_id")
             .select("doc_id", _merge(F.col("doc"), F.col("_set")).alias("doc")))
 
@@ -106,8 +106,8 @@ def apply_patches(docs: DataFrame, patches: DataFrame) -> DataFrame:
     ``set`` on a document that never exists does nothing.
     """
     good = valid_patches(patches).good
-    rep = _latest_replacements(good)
-    sets = _set_fields(good).join(rep.select("doc_id", "rkey"), "doc_id", "left")
+    rep = latest_replacements(good)
+    sets = set_field_rows(good).join(rep.select("doc_id", "rkey"), "doc_id", "left")
     sets = sets.filter(F.col("rkey").isNull() | (F.col("key") > F.col("rkey"))).drop("rkey")
     updates = _winning_fields(sets)
     return render(docs, rep, updates)

@@ -1,0 +1,28 @@
+"""Batch SQL stating what the streaming jobs end with, for DuckDB over the same tables."""
+
+from cellar.plans import log_jobs, text_jobs
+
+STREAM_FAVOURITE_COUNTS_SQL = text_jobs.BUYER_FAVOURITE_COUNTS_SQL
+STREAM_CLICK_MEANS_SQL = text_jobs.GOODS_CLICK_MEANS_SQL
+STREAM_JOB_STATUS_SQL = log_jobs.JOB_STATUS_SQL
+STREAM_CELL_MUTATIONS_SQL = "SELECT * FROM cell_log"
+
+STREAM_LATEST_CELLS_SQL = """
+SELECT row_key, family, qualifier, coalesce(ts, 1794182400000000) AS ts, value
+FROM cell_log WHERE op = 'put'
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
+                           ORDER BY coalesce(ts, 1794182400000000) DESC, seq DESC) = 1
+"""
+
+# Periods of beats less than 630 s apart, emitted once the watermark (largest
+# beat minus 3600 s) reaches last beat + 630 s.
+STREAM_NODE_LIVENESS_SQL = """
+WITH b AS (SELECT DISTINCT node, ts FROM node_beats),
+g AS (SELECT node, ts, CASE WHEN lag(ts) OVER (PARTITION BY node ORDER BY ts) IS NULL
+        OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY node ORDER BY ts)) >= 630000000
+        THEN 1 ELSE 0 END AS brk FROM b),
+p AS (SELECT node, ts, sum(brk) OVER (PARTITION BY node ORDER BY ts) AS pid FROM g),
+s AS (SELECT node, min(ts) AS first_beat, max(ts) AS last_beat, count(*) AS beats FROM p GROUP BY node, pid)
+SELECT * FROM s
+WHERE epoch_us(last_beat) + 630000000 <= (SELECT epoch_us(max(ts)) - 3600000000 FROM node_beats)
+"""
