@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.session import cache, materialize
+from cellar.session import cache
 
 INODE_COLUMNS = ["inode_id", "path", "is_dir", "length", "replication", "mtime"]
 
@@ -232,35 +232,68 @@ def list_children(inventory: DataFrame, dirs: Sequence[str] | DataFrame) -> Data
         "dir", "path", "is_dir", "permission", "owner", "grp")
 
 
-def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """Every descendant of the given roots, following parent links level by level.
+def parent_dir(path: Column) -> Column:
+    """The directory an absolute path sits in: ``/a/b`` gives ``/a``, ``/a`` gives ``/``."""
+    up = F.regexp_replace(path, "/[^/]*\\z", "")
+    return F.when(path == "/", F.lit(None).cast("string")).when(up == "", F.lit("/")).otherwise(up)
 
-    The inventory is clustered by ``parent`` once and cached; each level
-    joins the current frontier against it and is checkpointed, so lineage
-    stays flat however deep the tree is. The loop runs once per level.
+
+def _normalise_root(r: str) -> str:
+    return r if r == "/" else r.rstrip("/")
+
+
+def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame) -> DataFrame:
+    """Every descendant of the given roots by parent links, with its depth below the root.
+
+    An entry is reached from a root when the chain of parent links from the
+    entry climbs to the root. Paths are absolute, so the chain of a linked
+    entry is its list of path ancestors, and the whole tree is one plan
+    instead of one job per level:
+
+    * an entry's link is *broken* when its ``parent`` is NULL, is not the
+      directory its path sits in, or names no directory of the inventory;
+    * each candidate (entry, root) pair comes from exploding the entry's
+      path ancestors and joining them with the roots;
+    * the pair holds when no entry strictly below the root on that chain,
+      the entry itself included, has a broken link.
+
+    The rows exploded per entry are bounded by its depth; the joins are
+    ordinary shuffles (or broadcasts, when adaptive execution finds a side
+    small), and no step gathers a subtree into one task.
     """
     spark = inventory.sparkSession
-    fields = ["path", "parent", "is_dir", "length", "permission", "owner", "grp"]
-    by_parent = cache(inventory.select(*fields).repartition("parent"))
+    fields = ["path", "is_dir", "length", "permission", "owner", "grp"]
     if isinstance(roots, DataFrame):
-        frontier = roots.select(F.col(roots.columns[0]).alias("root"), F.col(roots.columns[0]).alias("_at"))
+        root_df = roots.select(F.col(roots.columns[0]).alias("root")).dropna().distinct()
+        inv = inventory
     else:
-        frontier = spark.createDataFrame([(r, r) for r in roots], "root string, _at string")
-    levels = []
-    depth = 0
-    while depth < max_depth:
-        depth += 1
-        level = materialize(
-            frontier.join(by_parent, frontier["_at"] == by_parent["parent"])
-            .select("root", "path", F.lit(depth).alias("depth"), "is_dir", "length", "permission", "owner", "grp"))
-        if level.isEmpty():
-            break
-        levels.append(level)
-        frontier = level.filter(F.col("is_dir")).select("root", F.col("path").alias("_at"))
-    if not levels:
-        return spark.createDataFrame([], "root string, path string, depth int, is_dir boolean, length bigint, "
-                                         "permission string, owner string, grp string")
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    return out
+        names = sorted({_normalise_root(r) for r in roots if r})
+        root_df = F.broadcast(spark.createDataFrame([(r,) for r in names], "root string"))
+        if not names:
+            inv = inventory.limit(0)
+        else:
+            under = [F.lit(True) if r == "/" else F.col("path").startswith(r + "/") for r in names]
+            cond = under[0]
+            for c in under[1:]:
+                cond = cond | c
+            inv = inventory.filter(cond & (F.col("path") != "/"))
+    dirs = inventory.filter(F.col("is_dir")).select(F.col("path").alias("_dir")).distinct()
+    linked = (inv.select(*fields, "parent")
+              .join(dirs, F.col("parent") == F.col("_dir"), "left")
+              .withColumn("_broken", F.col("parent").isNull() | F.col("_dir").isNull()
+                          | (F.col("parent") != parent_dir(F.col("path"))))
+              .drop("_dir", "parent"))
+    linked = cache(linked)
+    chain = linked.select("path", F.posexplode(ancestor_dirs(F.col("path"))).alias("_lvl", "_anc"))
+    # Deepest broken link on each entry's chain, the entry itself included.
+    broken = linked.filter("_broken").select(F.col("path").alias("_anc"))
+    self_lvl = F.size(ancestor_dirs(F.col("path")))
+    cuts = (chain.join(broken, "_anc").select("path", "_lvl")
+            .unionByName(linked.filter("_broken").select("path", self_lvl.alias("_lvl")))
+            .groupBy("path").agg(F.max("_lvl").alias("_cut")))
+    pairs = chain.join(root_df, F.col("_anc") == F.col("root")).select("root", "path", "_lvl")
+    return (pairs.join(cuts, "path", "left")
+            .filter(F.col("_cut").isNull() | (F.col("_cut") <= F.col("_lvl")))
+            .join(linked, "path")
+            .select("root", "path", (self_lvl - F.col("_lvl")).cast("int").alias("depth"),
+                    "is_dir", "length", "permission", "owner", "grp"))

@@ -231,8 +231,6 @@ GET_ROW_SQL = f"""
 SELECT family, qualifier, ts, value FROM ({newest_sql("row_key = 'u000000000007'")})
 """
 
-GET_ROWS_FOR_KEYS_SQL = newest_sql("suffix(row_key, '7')")
-
 SCAN_RANGE_SQL = newest_sql("row_key >= 'u000000001000' AND row_key < 'u000000002000'")
 
 SELECT_COLUMNS_SQL = f"""
