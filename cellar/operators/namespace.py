@@ -78,13 +78,15 @@ def apply_change_log(snapshot: DataFrame, edits: DataFrame, default_replication:
 
     The fold is expressed as aggregates: an inode's state at the end depends
     only on its last create or delete and on the edits after it, so edits are
-    clustered once by inode and summarised without a sequential loop.
-    Repeated ``txid`` records count once.
+    summarised per inode without a sequential loop. Repeated ``txid`` records
+    count once (removed map-side first). Every aggregate combines partially,
+    so an inode with millions of appends costs one row per map task; the one
+    join of edits to their inode's last create or delete is split by
+    adaptive execution when an inode is hot.
     """
     base = snapshot.select(*INODE_COLUMNS)
     dirs = base.filter(F.col("is_dir")).select("inode_id")
     e = (edits.join(dirs, "inode_id", "left_anti")
-         .repartition("inode_id")
          .groupBy("inode_id", "txid").agg(*[F.first(c).alias(c) for c in
                                              ("op", "path", "new_path", "length", "replication", "op_time")]))
     life = F.col("op").isin("create", "delete")

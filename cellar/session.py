@@ -14,7 +14,9 @@ def build_session(master: str | None = None, app: str = "cellar",
     """Return a session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins from runtime sizes and splits skewed
-    shuffle partitions; timestamps are UTC; the web UI stays off.
+    join partitions, also where that costs one more shuffle before a later
+    aggregate on the same key (a hot key then spreads over many tasks
+    instead of one); timestamps are UTC; the web UI stays off.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -25,6 +27,7 @@ def build_session(master: str | None = None, app: str = "cellar",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:
