@@ -43,18 +43,32 @@ def _combine(pairs: Iterable[tuple], combiner: Reducer) -> list[tuple]:
     return [out for k, vs in grouped.items() for out in combiner(k, iter(vs))]
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cores).
+
+    Python steps are CPU-bound, so when an input arrives in fewer partitions
+    than there are cores (one large file or row group) its rows are dealt out
+    round-robin first. An input already split more finely, as any large
+    table is, is returned unchanged and gains no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def flat_map(df: DataFrame, fn: Mapper, schema: StructType | str,
-             input_col: str | None = None, combiner: Reducer | None = None) -> DataFrame:
+             input_col: str | None = None, combiner: Reducer | None = None,
+             min_partitions: int | None = None) -> DataFrame:
     """Apply ``fn`` to every record; each call yields any number of output rows.
 
     ``fn`` receives the value of ``input_col`` when given, else a tuple of all
     columns. Output tuples must match ``schema``. With a ``combiner`` (for
     two-column ``(key, value)`` output) each Arrow batch's pairs are combined
-    per key before they are returned, as a map-side combiner would.
+    per key before they are returned, as a map-side combiner would. Inputs
+    in fewer partitions than ``min_partitions`` are spread first (``spread``).
     """
     out_schema = _schema(df.sparkSession, schema)
     names = out_schema.fieldNames()
-    source = df.select(input_col) if input_col else df
+    source = spread(df.select(input_col) if input_col else df, min_partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
