@@ -189,12 +189,12 @@ def partition_sorted(spark: SparkSession, data_dir: str, n_parts: int = 8) -> Da
 
 
 def approx_distinct_goods_per_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct goods per buyer: exact below 100, HyperLogLog++ (2% error) above."""
+    """Distinct goods per buyer: exact below 100, an HLL estimate (2% standard error) above."""
     fields = favourite_lines(spark, data_dir).select(
         F.split(F.regexp_replace("line", "\t+\\z", ""), "\t", -1).alias("f"))
     pairs = fields.filter(F.size("f") >= 2).select(
         F.col("f")[0].alias("buyer"), F.col("f")[1].alias("goods"))
-    return distinct_count_by_key(pairs, "buyer", "goods", "n_goods", exact_below=100)
+    return distinct_count_by_key(pairs, "buyer", "goods", "n_goods", exact_below=100, rsd=0.02)
 
 
 # --- user-defined map and reduce -------------------------------------------
