@@ -186,7 +186,7 @@ def compact_cell_history(spark: SparkSession, data_dir: str, max_versions: int =
     return spark.read.parquet(out).select("row_key", "family", "qualifier", "ts", "seq", "value")
 
 
-# --- reference SQL --------------------------------------------------------
+# --- SQL stating what the jobs above return, for DuckDB over the same tables ---
 # Visible versions written the slow, obvious way: one row per distinct log
 # row, the highest-seq put per cell and ts, and correlated NOT EXISTS checks
 # against every marker. ``{where}`` restricts puts and markers alike.
