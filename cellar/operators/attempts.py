@@ -158,3 +158,20 @@ def heartbeat_gaps(beats: DataFrame, timeout_s: float, now: Column | str,
     return gaps.select(
         "node", F.timestamp_micros("_s").alias("gap_start"), F.timestamp_micros("_e").alias("gap_end"),
         ((F.coalesce(F.col("_e"), now_us) - F.col("_s")) / F.lit(1_000_000.0)).alias("seconds"))
+
+
+def task_retry_profile(attempts: DataFrame) -> DataFrame:
+    """Per job and task type: tasks, attempts, tasks that needed a retry and the most attempts of one task.
+
+    Attempts count once per id however often they are logged; malformed ids
+    are left out. Two aggregations, both combined map-side, so a job holding
+    a tenth of all attempts spreads over all map tasks.
+    """
+    per_task = (parse_attempts(attempts).good.select("job_id", "task_type", "task_id", "attempt_id").distinct()
+                .groupBy("job_id", "task_type", "task_id").agg(F.count(F.lit(1)).alias("_n")))
+    return per_task.groupBy("job_id", "task_type").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum("_n").cast("bigint").alias("attempts"),
+        F.count_if(F.col("_n") > 1).alias("retried_tasks"),
+        F.max("_n").cast("bigint").alias("max_attempts")).withColumn(
+        "retry_share", F.col("retried_tasks") / F.col("tasks"))

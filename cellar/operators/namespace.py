@@ -299,3 +299,20 @@ def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame) -> DataFra
             .join(linked, "path")
             .select("root", "path", (self_lvl - F.col("_lvl")).cast("int").alias("depth"),
                     "is_dir", "length", "permission", "owner", "grp"))
+
+
+def rack_storage_balance(reports: DataFrame) -> DataFrame:
+    """Per rack: nodes, replicas and bytes, with the rack's share of all replica bytes.
+
+    A replica is a (node, block) pair; when it is reported more than once the
+    latest report counts (ties go to the larger length, then rack). Both
+    aggregates combine map-side, so the largest rack costs one partial row per
+    map task; the share is one window over the per-rack rows, as many as racks.
+    """
+    latest = reports.groupBy("node", "block_id").agg(
+        F.max(F.struct("reported", "num_bytes", "rack")).alias("_r"))
+    per_rack = latest.groupBy(F.col("_r.rack").alias("rack")).agg(
+        F.count_distinct("node").alias("nodes"),
+        F.count(F.lit(1)).alias("replicas"),
+        F.sum("_r.num_bytes").cast("bigint").alias("bytes"))
+    return per_rack.withColumn("share", F.col("bytes") / F.sum("bytes").over(Window.partitionBy()))

@@ -58,6 +58,22 @@ def node_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.node_storage_usage(read_table(spark, data_dir, "block_reports"))
 
 
+def rack_storage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replica bytes per rack with each rack's share, to spot racks filling faster than others."""
+    return N.rack_storage_balance(read_table(spark, data_dir, "block_reports"))
+
+
+RACK_STORAGE_BALANCE_SQL = """
+WITH r AS (SELECT node, block_id, rack, num_bytes,
+                  row_number() OVER (PARTITION BY node, block_id
+                                     ORDER BY reported DESC, num_bytes DESC, rack DESC) AS rn
+           FROM block_reports),
+k AS (SELECT rack, count(DISTINCT node) AS nodes, count(*) AS replicas, sum(num_bytes) AS bytes
+      FROM r WHERE rn = 1 GROUP BY rack)
+SELECT rack, nodes, replicas, bytes, bytes / sum(bytes) OVER () AS share FROM k
+"""
+
+
 def replication_shortfall_by_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks lacking replicas per top-level directory."""
     return N.replication_shortfall(read_table(spark, data_dir, "fs_blocks"),

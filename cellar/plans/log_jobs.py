@@ -41,6 +41,11 @@ def nest_job_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.nest_jobs(task_attempts(spark, data_dir))
 
 
+def task_retry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tasks of each job and task type needed retries, and how many attempts they took."""
+    return A.task_retry_profile(task_attempts(spark, data_dir))
+
+
 def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of each node at least as long as the dead-node timeout."""
     return A.heartbeat_gaps(read_table(spark, data_dir, "node_beats"), DEAD_NODE_TIMEOUT_S, LOG_END)
@@ -95,3 +100,11 @@ FROM n
 WHERE (nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(ts) >= 630000000)
    OR (nxt IS NULL AND epoch_us(TIMESTAMPTZ '2026-11-09 00:00:00+00') - epoch_us(ts) >= 630000000)
 """
+
+TASK_RETRY_PROFILE_SQL = f"""
+WITH a AS ({PARSED_ATTEMPTS_SQL}),
+t AS (SELECT job_id, task_type, task_id, count(DISTINCT attempt_id) AS n FROM a GROUP BY job_id, task_type, task_id)
+SELECT job_id, task_type, count(*) AS tasks, sum(n) AS attempts, count(*) FILTER (WHERE n > 1) AS retried_tasks,
+       max(n) AS max_attempts, (count(*) FILTER (WHERE n > 1)) / count(*) AS retry_share
+FROM t GROUP BY job_id, task_type
+"""
