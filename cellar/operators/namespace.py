@@ -316,3 +316,26 @@ def rack_storage_balance(reports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("replicas"),
         F.sum("_r.num_bytes").cast("bigint").alias("bytes"))
     return per_rack.withColumn("share", F.col("bytes") / F.sum("bytes").over(Window.partitionBy()))
+
+
+def quota_headroom(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
+    """Directories with a name or space quota, their use and what is left after the edit log.
+
+    The namespace is rolled forward with :func:`apply_change_log`; quotas stay
+    those of the snapshot's directories (joined back by inode). Usage is
+    :func:`directory_usage` of the result, so every entry is counted once per
+    ancestor with map-side combined sums. ``ns_left`` and ``ds_left`` are NULL
+    for an unlimited quota; ``used_share`` is the larger of the two used
+    fractions, so sorting by it puts the tightest directories first.
+    """
+    ns = apply_change_log(snapshot, edits)
+    quotas = snapshot.filter(F.col("is_dir")).select("inode_id", "ns_quota", "ds_quota")
+    usage = directory_usage(ns.join(quotas, "inode_id", "left"))
+    limited = usage.filter((F.col("ns_quota") >= 0) | (F.col("ds_quota") >= 0))
+    ns_left = F.when(F.col("ns_quota") >= 0, F.col("ns_quota") - F.col("ns_used"))
+    ds_left = F.when(F.col("ds_quota") >= 0, F.col("ds_quota") - F.col("raw_bytes"))
+    ns_share = F.when(F.col("ns_quota") > 0, F.col("ns_used") / F.col("ns_quota"))
+    ds_share = F.when(F.col("ds_quota") > 0, F.col("raw_bytes") / F.col("ds_quota"))
+    return limited.select(
+        "path", "ns_used", "ns_quota", ns_left.alias("ns_left"), "raw_bytes", "ds_quota", ds_left.alias("ds_left"),
+        F.greatest(ns_share, ds_share).alias("used_share"), "ns_over", "ds_over")

@@ -32,6 +32,11 @@ def directory_usage_after_edits(spark: SparkSession, data_dir: str) -> DataFrame
     return N.top_level_usage(ns)
 
 
+def quota_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directories with quotas and what is left of them once the edit log is applied."""
+    return N.quota_headroom(read_table(spark, data_dir, "fs_inventory"), read_table(spark, data_dir, "fs_edits"))
+
+
 def verify_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrupt and unmatched 512-byte chunks of the stored file contents."""
     return N.verify_checksums(read_table(spark, data_dir, "fs_blobs"))

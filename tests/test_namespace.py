@@ -155,3 +155,17 @@ def test_replica_audit(spark):
     orphans = {(r["block_id"], r["kind"]) for r in N.orphan_blocks(
         blocks, reports, spark.createDataFrame(TREE, INVENTORY)).collect()}
     assert (99, "unknown_block") in orphans and (3, "no_file") in orphans
+
+
+def test_quota_headroom_after_edits(spark):
+    edits = [(1, 20, "create", "/a/new", None, 40, None, T0), (2, 5, "delete", "/a/g", None, None, None, T0),
+             (3, 9, "append", "/z/big", None, 10, None, T0), (4, 4, "rename", "/a/b/f", "/z/f", None, None, T0)]
+    inv = spark.createDataFrame(TREE, INVENTORY)
+    got = {r["path"]: r for r in N.quota_headroom(inv, spark.createDataFrame(edits, EDITS)).collect()}
+    assert set(got) == {"/a", "/z"}
+    a, z = got["/a"], got["/z"]
+    # /a holds b, b/c, b/c/h, b/c/d, b/c/d/e, lost, gone/x and new once f is moved and g deleted
+    assert (a["ns_used"], a["ns_quota"], a["ns_left"], a["ns_over"]) == (9, 3, -6, True)
+    assert a["ds_left"] is None and a["used_share"] == 3.0
+    assert (z["raw_bytes"], z["ds_left"], z["ds_over"]) == (60 * 3 + 300 * 2, 100 - 780, True)
+    assert z["ns_left"] is None and z["used_share"] == 7.8
