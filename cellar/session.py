@@ -16,9 +16,9 @@ def build_session(master: str | None = None, app: str = "cellar",
     Adaptive execution re-plans joins from runtime sizes and splits skewed
     join partitions, also where that costs one more shuffle before a later
     aggregate on the same key (a hot key then spreads over many tasks
-    instead of one); streaming state lives in RocksDB, off the JVM heap, so
-    state of many millions of keys neither fills the heap nor stalls on
-    garbage collection; timestamps are UTC; the web UI stays off.
+    instead of one); timestamps are UTC; the web UI stays off. For streaming
+    state of many millions of keys, pass the RocksDB state store provider in
+    ``conf``; it keeps state off the JVM heap.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -31,8 +31,6 @@ def build_session(master: str | None = None, app: str = "cellar",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
