@@ -59,8 +59,8 @@ def _order(span: Span) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
 
-#: A run of letters, digits and a few signs with at least one digit, that may be a password or key.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+")
+#: A run of letters, digits and a few signs with both a letter and a digit, that may be a password or key.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+")
 #: Beginnings of keys that well-known services issue.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk-", "sk_live_", "AIza", "eyJ")
 #: Words that announce a secret.
@@ -77,7 +77,7 @@ def _mixing(token: str) -> float:
 def votes(text: str, start: int, end: int) -> list[int]:
     """Five labelers on one token: 1 for a secret, -1 against, 0 for no opinion."""
     token, before = text[start:end], text[max(0, start - 24):start]
-    pattern = 1 if HEX.fullmatch(token) else -1 if token.isdigit() or len(token) < 12 else 0
+    pattern = 1 if HEX.fullmatch(token) else -1 if len(token) < 12 else 0
     gazetteer = 1 if token.startswith(KEY_PREFIXES) else 0
     context = 1 if SECRET_CONTEXT.search(before) else -1 if LICENSE_CONTEXT.search(before) else 0
     mixed = 1 if _mixing(token) > 0.25 else -1 if _mixing(token) < 0.15 else 0
