@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from cellar.llm.common import as_bytes, stored
 
 #: Bytes of text in a chunk, unless one document has more.
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 12_000_000
 #: Hashes of the end of a text, which counts as a token, and of its start, which only precedes one.
 END, START = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"\n", b"\t"))
 
@@ -79,7 +79,11 @@ class _Chunk:
         n = len(hashes)
         before = np.roll(self.tokens, 1)
         before[self.starts] = n - 1
-        pairs, self.pair_at = np.unique(before * n + self.tokens, return_inverse=True)
+        before *= n
+        before += self.tokens
+        pairs, at = np.unique(before, return_inverse=True)
+        self.pair_at, self.tokens = at.astype(np.uint32), self.tokens.astype(np.uint32)
+        del before, at
         self.first, self.second = pairs // n, pairs % n
         mixed = hashes[self.first] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.second]
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
