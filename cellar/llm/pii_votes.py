@@ -94,12 +94,12 @@ def features(text: str, start: int, end: int) -> list[float]:
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Tokens that labelers vote on, outside the spans found exactly."""
+    """Tokens that labelers vote on; none that reaches into a longer span found exactly."""
     i = 0
     for m in CANDIDATE.finditer(text):
         while i < len(taken) and taken[i][1] <= m.start():
             i += 1
-        if i == len(taken) or taken[i][0] >= m.end():
+        if i == len(taken) or taken[i][0] >= m.end() or m.start() <= taken[i][0] and taken[i][1] <= m.end():
             yield m.span()
 
 

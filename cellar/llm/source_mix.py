@@ -76,7 +76,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_tokens:
     targets, and each source's blocks in the same way to its shards, about as
     many as a shard has documents. In a shard the documents are shuffled by
     ``seed`` and repeated; its first blocks are taken, so at most one document
-    of a shard is taken in part. No document is taken more than
+    of a shard is taken in part. A source at its cap may miss up to half a
+    block in each shard. No document is taken more than
     ``max_repeats`` times. ``weights`` has source and weight; by default the
     sources weigh 1, 2 and 3 in turn. Texts without words take nothing. A null
     source is a source. ``version`` is a hash of the text.
