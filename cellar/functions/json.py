@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 OBJECT_START = r"\A[ \t\n\r]*\{"
 
 
+# Closes the array that a body is checked in; no real body holds it.
+END_MARK = "end of body 5b1f0c6e"
+
+
 def json_type(v: Column) -> Column:
     """JSON type of a VARIANT: object, array, string, integer, number, boolean or null.
 
-    ``integer`` is a number written without fraction or exponent; NULL for a
+    ``integer`` is a number written without fraction or exponent. Those in the
+    64-bit range parse as BIGINT, so a smaller decimal without decimals was
+    written with some, like ``85.0``, and is a ``number``. NULL for a
     missing value (SQL NULL), ``null`` for a JSON null.
     """
     s = F.schema_of_variant(v)
@@ -21,7 +27,8 @@ def json_type(v: Column) -> Column:
             .when(s.startswith("ARRAY"), F.lit("array"))
             .when(s == "STRING", F.lit("string"))
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-            .when(s.rlike(r"\ADECIMAL\(\d+,0\)\z"), F.lit("integer"))
+            .when(s.rlike(r"\ADECIMAL\(\d+,0\)\z") & (F.abs(F.try_variant_get(v, "$", "decimal(38,0)")) > 2**63 - 1),
+                  F.lit("integer"))
             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("number"))
             .when(s == "BOOLEAN", F.lit("boolean"))
             .when(s == "VOID", F.lit("null"))
@@ -61,5 +68,11 @@ def elements_of(v: Column) -> Column:
 
 
 def is_json_object_text(body: Column) -> Column:
-    """True when ``body`` is valid JSON holding an object."""
-    return body.rlike(OBJECT_START) & F.try_parse_json(body).isNotNull()
+    """True when ``body`` is valid JSON holding one object and nothing after it.
+
+    The parser ignores text after the first value, so the body is read as the
+    first of two elements of an array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    return (body.rlike(OBJECT_START) & (F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(END_MARK)))
+            & F.try_variant_get(pair, "$[2]", "variant").isNull())

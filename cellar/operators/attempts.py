@@ -78,27 +78,29 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_
     """Exact median of ``value`` per group without gathering a group in one place.
 
     A quantile sketch per group brackets the median between two values whose
-    ranks are known to lie below and above it; only the rows inside that
-    bracket (about ``4 / accuracy`` of a group) are collected and sorted.
-    The mean of the two middle values is returned for an even count.
+    ranks are known to lie below and above it. Rows are counted per value
+    inside that bracket, so a group keeps few (value, count) pairs however
+    many durations are tied. The mean of the two middle values is returned for
+    an even count.
     """
     eps = 2.0 / accuracy
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-        F.min(value).alias("_min"), F.max(value).alias("_max"))
-    stats = stats.select(*keys, "_n",
-                         F.when(F.col("_n") <= 4 * accuracy, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
-                         F.when(F.col("_n") <= 4 * accuracy, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"))
-    j = df.join(stats, keys)
-    window = j.groupBy(*keys, "_n", "_lo", "_hi").agg(
-        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-        F.sort_array(F.collect_list(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")),
-                                           F.col(value)))).alias("_w"))
-    m1 = (F.col("_n") - 1) / 2
-    i1 = (F.floor(m1) - F.col("_below")).cast("int")
-    i2 = (F.ceil(m1) - F.col("_below")).cast("int")
-    return window.select(*keys, ((F.element_at("_w", i1 + 1) + F.element_at("_w", i2 + 1)) / 2).alias("median"))
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"))
+    v, lo, hi = F.col(value), F.col("_b")[0], F.col("_b")[1]
+    counted = (df.join(stats, keys).filter(v <= hi)
+               .groupBy(*keys, "_n", F.when(v >= lo, v).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    middle = counted.groupBy(*keys, "_n").agg(
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_v", "_c")))).alias("_w"))
+
+    def at(rank: Column) -> Column:
+        start = F.struct((rank - F.col("_below")).cast("bigint").alias("left"), F.lit(None).cast("double").alias("v"))
+        return F.aggregate("_w", start, lambda s, p: F.when(s["v"].isNotNull(), s).otherwise(F.struct(
+            (s["left"] - p["_c"]).alias("left"), F.when(s["left"] < p["_c"], p["_v"].cast("double")).alias("v"))))["v"]
+
+    half = (F.col("_n") - 1) / 2
+    return middle.select(*keys, ((at(F.floor(half)) + at(F.ceil(half))) / 2).alias("median"))
 
 
 def find_stragglers(attempts: DataFrame, factor: float = 2.0) -> DataFrame:

@@ -72,25 +72,40 @@ def _markers(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, bool]:
     return fam, col, ver, small
 
 
-def visible_puts(cells: DataFrame, now: int | None, put_filter: Column | None = None) -> DataFrame:
+def _join_cells(puts: DataFrame, markers: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join markers to puts on keys that may be NULL, such as a missing qualifier."""
+    own = markers.withColumnsRenamed({k: f"_m_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & puts[k].eqNullSafe(own[f"_m_{k}"])
+    return puts.join(own, same, how).drop(*[f"_m_{k}" for k in keys])
+
+
+def visible_puts(cells: DataFrame, now: int | None, put_filter: Column | None = None,
+                 times: Iterable[Column] = ()) -> DataFrame:
     """Puts not hidden by any marker: ``row_key, family, qualifier, ts, seq, value``.
 
-    ``put_filter`` restricts the puts only (time ranges, column choice);
-    markers are always taken whole, so a filter cannot unhide a put. Exact
+    ``put_filter`` and the conditions ``times`` on ``ts`` restrict the puts
+    only; markers are always taken whole, so a filter cannot unhide a put. The
+    times also hold for the stored ``ts``, where the scan can skip data. Exact
     repeated rows need no removal: they carry the same ``seq`` and the same
     verdict.
     """
     stamped = stamp_missing_ts(cells, now)
-    puts = stamped.filter(F.col("op") == "put")
+    raw = cells.filter(F.col("op") == "put")
+    for t in times:
+        raw = raw.filter(F.col("ts").isNull() | t)
+    puts = stamp_missing_ts(raw, now)
+    for t in times:
+        puts = puts.filter(t)
     if put_filter is not None:
         puts = puts.filter(put_filter)
     puts = puts.select("row_key", "family", "qualifier", "ts", "seq", "value")
     fam, col, ver, small = _markers(stamped)
     if small:
         fam, col, ver = F.broadcast(fam), F.broadcast(col), F.broadcast(ver)
-    joined = (puts.join(fam, ["row_key", "family"], "left")
-              .join(col, CELL, "left")
-              .join(ver, CELL + ["ts"], "left_anti"))
+    joined = _join_cells(_join_cells(puts.join(fam, ["row_key", "family"], "left"), col, CELL, "left"),
+                         ver, CELL + ["ts"], "left_anti")
     hidden = ((F.col("_fam_ts").isNotNull() & (F.col("_fam_ts") >= F.col("ts")))
               | (F.col("_col_ts").isNotNull() & (F.col("_col_ts") >= F.col("ts"))))
     return joined.filter(~hidden).drop("_fam_ts", "_col_ts")
@@ -170,21 +185,18 @@ def scan(cells: DataFrame, *, now: int | None, start: str | None = None, stop: s
     rows = _restrict_rows(cells, start, stop, prefix, row_key, families)
     if keys is not None:
         rows = rows.join(keys.select("row_key").distinct(), "row_key", "left_semi")
-    conds = [put_filter] if put_filter is not None else []
+    times = []
     if time_range is not None:
         lo, hi = time_range
         if lo is not None:
-            conds.append(F.col("ts") >= lo)
+            times.append(F.col("ts") >= lo)
         if hi is not None:
-            conds.append(F.col("ts") < hi)
+            times.append(F.col("ts") < hi)
     if ttl_seconds is not None:
         if now is None:
             raise ValueError("a time-to-live needs now")
-        conds.append(F.col("ts") >= now - ttl_seconds * 1_000_000)
-    cond = None
-    for c in conds:
-        cond = c if cond is None else cond & c
-    vis = visible_puts(rows, now, cond)
+        times.append(F.col("ts") >= now - ttl_seconds * 1_000_000)
+    vis = visible_puts(rows, now, put_filter, times)
     if max_versions == 1 and not with_version:
         out = latest(vis)
     else:
@@ -345,6 +357,6 @@ def compact_history(cells: DataFrame, max_versions: int, ttl_seconds: int | None
     Run it on settled history: once a marker is dropped, a late put with an
     old time would show again.
     """
-    cond = None if ttl_seconds is None else F.col("ts") >= now - ttl_seconds * 1_000_000
-    vis = visible_puts(cells, now, cond)
+    times = [] if ttl_seconds is None else [F.col("ts") >= now - ttl_seconds * 1_000_000]
+    vis = visible_puts(cells, now, times=times)
     return versions(vis, max_versions, with_seq=True).drop("version")

@@ -7,12 +7,13 @@ data nodes' replica reports. Every job is a join or aggregation on them.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.session import cache
+from cellar.session import materialize
 
 INODE_COLUMNS = ["inode_id", "path", "is_dir", "length", "replication", "mtime"]
 
@@ -72,7 +73,7 @@ def apply_change_log(snapshot: DataFrame, edits: DataFrame, default_replication:
     """Roll a snapshot forward through an edit log, per inode in ``txid`` order.
 
     ``create`` makes a file (replication ``default_replication``), ``delete``
-    removes it, ``rename`` moves it, ``append`` adds bytes and sets ``mtime``,
+    removes it, ``rename`` moves it (to no path if the record has none), ``append`` adds bytes and sets ``mtime``,
     ``set_replication`` changes replication; edits on an inode that does not
     exist at that point are ignored; directories stay as in the snapshot.
 
@@ -95,7 +96,7 @@ def apply_change_log(snapshot: DataFrame, edits: DataFrame, default_replication:
     after = e.filter(F.col("_L").isNull() | (F.col("txid") > F.col("_L")))
     key = F.col("txid")
     seg = after.groupBy("inode_id").agg(
-        F.max_by(F.when(F.col("op") == "rename", F.col("new_path")), F.when(F.col("op") == "rename", key)).alias("_path"),
+        F.max_by(F.when(F.col("op") == "rename", F.struct("new_path")), F.when(F.col("op") == "rename", key)).alias("_path"),
         F.sum(F.when(F.col("op") == "append", F.col("length"))).alias("_appended"),
         F.max_by(F.when(F.col("op") == "append", F.col("op_time")), F.when(F.col("op") == "append", key)).alias("_mtime"),
         F.max_by(F.when(F.col("op") == "set_replication", F.col("replication")),
@@ -113,7 +114,7 @@ def apply_change_log(snapshot: DataFrame, edits: DataFrame, default_replication:
     b_dir = F.when(created, F.lit(False)).otherwise(F.col("is_dir"))
     return s.filter(alive).select(
         "inode_id",
-        F.coalesce(F.col("_path"), b_path).alias("path"),
+        F.when(F.col("_path").isNotNull(), F.col("_path.new_path")).otherwise(b_path).alias("path"),
         b_dir.alias("is_dir"),
         (b_len + F.coalesce(F.col("_appended"), F.lit(0))).cast("bigint").alias("length"),
         F.coalesce(F.col("_repl"), b_repl).cast("smallint").alias("replication"),
@@ -234,12 +235,6 @@ def list_children(inventory: DataFrame, dirs: Sequence[str] | DataFrame) -> Data
         "dir", "path", "is_dir", "permission", "owner", "grp")
 
 
-def parent_dir(path: Column) -> Column:
-    """The directory an absolute path sits in: ``/a/b`` gives ``/a``, ``/a`` gives ``/``."""
-    up = F.regexp_replace(path, "/[^/]*\\z", "")
-    return F.when(path == "/", F.lit(None).cast("string")).when(up == "", F.lit("/")).otherwise(up)
-
-
 def _normalise_root(r: str) -> str:
     return r if r == "/" else r.rstrip("/")
 
@@ -247,58 +242,28 @@ def _normalise_root(r: str) -> str:
 def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame) -> DataFrame:
     """Every descendant of the given roots by parent links, with its depth below the root.
 
-    An entry is reached from a root when the chain of parent links from the
-    entry climbs to the root. Paths are absolute, so the chain of a linked
-    entry is its list of path ancestors, and the whole tree is one plan
-    instead of one job per level:
-
-    * an entry's link is *broken* when its ``parent`` is NULL, is not the
-      directory its path sits in, or names no directory of the inventory;
-    * each candidate (entry, root) pair comes from exploding the entry's
-      path ancestors and joining them with the roots;
-    * the pair holds when no entry strictly below the root on that chain,
-      the entry itself included, has a broken link.
-
-    The rows exploded per entry are bounded by its depth; the joins are
-    ordinary shuffles (or broadcasts, when adaptive execution finds a side
-    small), and no step gathers a subtree into one task.
+    An entry is a child of the directory that its ``parent`` names, wherever
+    its own path lies. One join per level finds the next entries and ends when
+    a level is empty; each level is written out, so plans stay short. Roots
+    that are no directories of the inventory have no tree.
     """
     spark = inventory.sparkSession
     fields = ["path", "is_dir", "length", "permission", "owner", "grp"]
     if isinstance(roots, DataFrame):
         root_df = roots.select(F.col(roots.columns[0]).alias("root")).dropna().distinct()
-        inv = inventory
     else:
-        names = sorted({_normalise_root(r) for r in roots if r})
-        root_df = F.broadcast(spark.createDataFrame([(r,) for r in names], "root string"))
-        if not names:
-            inv = inventory.limit(0)
-        else:
-            under = [F.lit(True) if r == "/" else F.col("path").startswith(r + "/") for r in names]
-            cond = under[0]
-            for c in under[1:]:
-                cond = cond | c
-            inv = inventory.filter(cond & (F.col("path") != "/"))
-    dirs = inventory.filter(F.col("is_dir")).select(F.col("path").alias("_dir")).distinct()
-    linked = (inv.select(*fields, "parent")
-              .join(dirs, F.col("parent") == F.col("_dir"), "left")
-              .withColumn("_broken", F.col("parent").isNull() | F.col("_dir").isNull()
-                          | (F.col("parent") != parent_dir(F.col("path"))))
-              .drop("_dir", "parent"))
-    linked = cache(linked)
-    chain = linked.select("path", F.posexplode(ancestor_dirs(F.col("path"))).alias("_lvl", "_anc"))
-    # Deepest broken link on each entry's chain, the entry itself included.
-    broken = linked.filter("_broken").select(F.col("path").alias("_anc"))
-    self_lvl = F.size(ancestor_dirs(F.col("path")))
-    cuts = (chain.join(broken, "_anc").select("path", "_lvl")
-            .unionByName(linked.filter("_broken").select("path", self_lvl.alias("_lvl")))
-            .groupBy("path").agg(F.max("_lvl").alias("_cut")))
-    pairs = chain.join(root_df, F.col("_anc") == F.col("root")).select("root", "path", "_lvl")
-    return (pairs.join(cuts, "path", "left")
-            .filter(F.col("_cut").isNull() | (F.col("_cut") <= F.col("_lvl")))
-            .join(linked, "path")
-            .select("root", "path", (self_lvl - F.col("_lvl")).cast("int").alias("depth"),
-                    "is_dir", "length", "permission", "owner", "grp"))
+        root_df = spark.createDataFrame([(r,) for r in sorted({_normalise_root(r) for r in roots if r})], "root string")
+    entries = inventory.filter(F.col("parent").isNotNull()).select("parent", *fields)
+    dirs = inventory.filter("is_dir").select(F.col("path").alias("root")).distinct()
+    above = root_df.join(dirs, "root").select("root", F.col("root").alias("parent"))
+    out = None
+    for depth in itertools.count(1):
+        level = materialize(above.join(entries, "parent").filter(F.col("path") != F.col("root"))
+                            .select("root", "path", F.lit(depth).alias("depth"), *fields[1:]))
+        if out is not None and level.isEmpty():
+            return out
+        out = level if out is None else out.unionByName(level)
+        above = level.filter("is_dir").select("root", F.col("path").alias("parent"))
 
 
 def rack_storage_balance(reports: DataFrame) -> DataFrame:

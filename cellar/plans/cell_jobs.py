@@ -183,7 +183,7 @@ def compact_cell_history(spark: SparkSession, data_dir: str, max_versions: int =
     out = scratch_dir(spark, "compact_cell_history")
     kept = C.compact_history(cell_log(spark, data_dir), max_versions, ttl_seconds, NOW)
     write_sorted_table(kept, out, n_files=16)
-    return spark.read.parquet(out).select("row_key", "family", "qualifier", "ts", "seq", "value")
+    return spark.read.schema(kept.schema).parquet(out).select("row_key", "family", "qualifier", "ts", "seq", "value")
 
 
 # --- SQL stating what the jobs above return, for DuckDB over the same tables ---

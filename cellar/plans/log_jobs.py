@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellar.operators import attempts as A
-from cellar.session import read_table
+from cellar.session import read_table, scratch_dir
 
 # Dead-node timeout: ten 3-second beats plus two 5-minute checks.
 DEAD_NODE_TIMEOUT_S = 630
@@ -17,8 +17,14 @@ def task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Task and job success status from the attempt history."""
-    return A.job_status(task_attempts(spark, data_dir))
+    """Task and job success status from the attempt history.
+
+    Attempts with a malformed id are set aside as a table below the shared
+    scratch folder.
+    """
+    parsed = A.parse_attempts(task_attempts(spark, data_dir))
+    parsed.rejected.write.parquet(scratch_dir(spark, "job_status") + "/rejected")
+    return A.job_status_from_tasks(A.task_status(parsed.good))
 
 
 def failing_nodes(spark: SparkSession, data_dir: str, limit: int = 4) -> DataFrame:

@@ -46,7 +46,7 @@ def buyer_favourite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _write_rejected(split.rejected, f"{out}/rejected")
     write_kv_text(keyed.count_by_key(split.good), f"{out}/counts", "key", "n")
     return (read_kv_text(spark, f"{out}/counts", "key", "n")
-            .select("key", F.col("n").cast("bigint").alias("n")))
+            .select("key", F.col("n").cast("bigint").alias("n")).orderBy("key"))
 
 
 BUYER_FAVOURITE_COUNTS_SQL = r"""
@@ -68,7 +68,7 @@ def goods_click_means(spark: SparkSession, data_dir: str) -> DataFrame:
     _write_rejected(split.rejected, f"{out}/rejected")
     write_kv_text(keyed.int_mean_by_key(split.good), f"{out}/means", "key", "mean")
     return (read_kv_text(spark, f"{out}/means", "key", "mean")
-            .select("key", F.col("mean").cast("bigint").alias("mean")))
+            .select("key", F.col("mean").cast("bigint").alias("mean")).orderBy("key"))
 
 
 # Valid click lines: field 1 after splitting at TAB (trailing empty fields
@@ -109,7 +109,7 @@ def distinct_favourite_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     split = keyed.second_field(favourite_lines(spark, data_dir), out="goods")
     _write_rejected(split.rejected, f"{out}/rejected")
     write_kv_text(keyed.distinct_values(split.good, "goods"), f"{out}/goods", "goods")
-    return read_kv_text(spark, f"{out}/goods", "goods", None)
+    return read_kv_text(spark, f"{out}/goods", "goods", None).orderBy("goods")
 
 
 DISTINCT_FAVOURITE_GOODS_SQL = r"""

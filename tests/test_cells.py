@@ -11,7 +11,7 @@ SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint
 mutation = st.tuples(
     st.sampled_from(["r1", "r2", "r10"]),
     st.sampled_from(["f", "g"]),
-    st.sampled_from(["a", "b", "A"]),
+    st.sampled_from(["a", "b", "A", None]),
     st.one_of(st.none(), st.integers(1, 6)),
     st.sampled_from(["put", "put", "put", "del_version", "del_column", "del_family"]),
     st.sampled_from(["", "1", " x", "v"]),

@@ -97,7 +97,7 @@ def test_distinct_counts_exact_when_small_and_close_when_large(spark):
 def test_heavy_hitters_report_exact_shares(spark):
     keys = ["hot"] * 3000 + ["warm"] * 200 + [f"c{i}" for i in range(6800)]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = {r["k"]: r["share"] for r in approx.heavy_hitters(df, "k", 0.01, sample_rows=4000).collect()}
+    got = {r["k"]: r["share"] for r in approx.heavy_hitters(df, "k", 0.01).collect()}
     assert got == {"hot": 0.3, "warm": 0.02}
 
 
@@ -105,7 +105,6 @@ def test_split_points_cut_near_equal_parts(spark):
     df = spark.createDataFrame([(f"k{i:05d}",) for i in range(10000)], "k string")
     got = [r["split_key"] for r in approx.split_points(df, "k", 4).orderBy("i").collect()]
     assert got == ["k02500", "k05000", "k07500"]
-    sampled = [r["split_key"] for r in approx.split_points(df, "k", 4, sample_rows=3000).orderBy("i").collect()]
-    for want, key in zip((2500, 5000, 7500), sampled):
-        assert abs(int(key[1:]) - want) < 400
-    assert df.filter(F.col("k").isin(*sampled)).count() == 3
+    hot = df.unionByName(df.sparkSession.range(10000).selectExpr("'k05000' AS k"))
+    got = [r["split_key"] for r in approx.split_points(hot, "k", 4).orderBy("i").collect()]
+    assert got == ["k05000"] * 3

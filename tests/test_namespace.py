@@ -169,3 +169,15 @@ def test_quota_headroom_after_edits(spark):
     assert a["ds_left"] is None and a["used_share"] == 3.0
     assert (z["raw_bytes"], z["ds_left"], z["ds_over"]) == (60 * 3 + 300 * 2, 100 - 780, True)
     assert z["ns_left"] is None and z["used_share"] == 7.8
+
+
+def test_list_tree_follows_a_parent_outside_the_path(spark):
+    inv = spark.createDataFrame([*TREE, entry(20, "/x/y", "/a/b", True), entry(21, "/x/y/k", "/x/y", False, 4)], INVENTORY)
+    got = {(r["path"], r["depth"]) for r in N.list_tree(inv, ["/a/b"]).collect()}
+    assert {("/x/y", 1), ("/x/y/k", 2)} <= got
+
+
+def test_rename_without_a_target_leaves_no_path(spark):
+    log = spark.createDataFrame([(1, 4, "rename", None, "/a/new", None, None, T0), (2, 4, "rename", None, None, None, None, T0)], EDITS)
+    got = {r["inode_id"]: r["path"] for r in N.apply_change_log(spark.createDataFrame(TREE, INVENTORY), log).collect()}
+    assert got[4] is None and got[5] == "/a/g"
