@@ -177,3 +177,65 @@ def task_retry_profile(attempts: DataFrame) -> DataFrame:
         F.count_if(F.col("_n") > 1).alias("retried_tasks"),
         F.max("_n").cast("bigint").alias("max_attempts")).withColumn(
         "retry_share", F.col("retried_tasks") / F.col("tasks"))
+
+
+def map_data_locality(attempts: DataFrame, inputs: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per job, how near its map attempts ran to their input block, and the bytes that crossed the network.
+
+    ``inputs`` names the block each attempt read. An attempt is local to a
+    node or a rack that holds a replica; without a node, a known block or a
+    replica its locality is unknown. A node's rack is the one it is reported
+    in most often, then the first in byte order. A block keeps one short list
+    of holders, so attempts meet one row per block, not one per replica.
+    """
+    seen = reports.groupBy("node", "rack").agg(F.count(F.lit(1)).alias("n"))
+    racks = seen.groupBy("node").agg(F.min(F.struct(-F.col("n"), "rack"))["rack"].alias("rack"))
+    holders = (reports.select("block_id", "node").distinct().join(racks, "node")
+               .groupBy("block_id").agg(F.collect_set("node").alias("_nodes"), F.collect_set("rack").alias("_racks")))
+    maps = (parse_attempts(attempts).good.filter(F.col("task_type") == "m").dropDuplicates(["attempt_id"])
+            .select("attempt_id", "job_id", "node", "input_bytes"))
+    placed = (maps.join(inputs.select("attempt_id", "block_id"), "attempt_id", "left")
+              .join(holders, "block_id", "left").join(racks, "node", "left"))
+    kind = (F.when(F.col("node").isNull() | F.col("_nodes").isNull(), F.lit("unknown"))
+            .when(F.array_contains("_nodes", F.col("node")), F.lit("node_local"))
+            .when(F.array_contains("_racks", F.col("rack")), F.lit("rack_local")).otherwise(F.lit("remote")))
+    moved = F.sum(F.when(F.col("_kind").isin("rack_local", "remote"), F.col("input_bytes")))
+    return placed.withColumn("_kind", kind).groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        *[F.count_if(F.col("_kind") == k).alias(k) for k in ("node_local", "rack_local", "remote", "unknown")],
+        F.coalesce(moved, F.lit(0)).cast("bigint").alias("moved_bytes"))
+
+
+HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
+
+
+def slot_usage_by_hour(attempts: DataFrame, now: str) -> DataFrame:
+    """Slots that map and reduce attempts hold in each UTC hour: attempts, mean and peak.
+
+    An attempt holds a slot from its start up to its end, or ``now`` while it
+    runs. Starts and ends are summed per instant and then per minute. Levels
+    are carried from minute to minute, and instants are only ordered within a
+    minute, so a busy hour spreads over tasks.
+    """
+    end = F.unix_micros(F.coalesce("finished", F.lit(now).cast("timestamp")))
+    held = (parse_attempts(attempts).good.dropDuplicates(["attempt_id"])
+            .select("task_type", F.unix_micros("started").alias("_s"), end.alias("_e")).filter("_e > _s"))
+    hours = F.expr(f"sequence(_s div {HOUR_US} * {HOUR_US}, _e - 1, {HOUR_US})")
+    parts = (held.withColumn("_h", F.explode(hours))
+             .select("task_type", "_h", F.greatest("_s", "_h").alias("_s"), F.least("_e", F.col("_h") + HOUR_US).alias("_e")))
+    hour = ["task_type", "_h"]
+    totals = parts.groupBy(*hour).agg(F.count(F.lit(1)).alias("attempts"),
+                                      (F.sum(F.col("_e") - F.col("_s")) / HOUR_US).alias("mean_slots"))
+    change = F.explode(F.array(F.struct(F.col("_s").alias("t"), F.lit(1).alias("d")),
+                               F.struct(F.col("_e").alias("t"), F.lit(-1).alias("d"))))
+    steps = (parts.select(*hour, change.alias("_c")).groupBy(*hour, F.col("_c.t").alias("_t")).agg(F.sum("_c.d").alias("_d"))
+             .withColumn("_m", F.expr(f"_t div {MINUTE_US}")))
+    before = Window.partitionBy(*hour).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (steps.groupBy(*hour, "_m").agg(F.sum("_d").alias("_d"))
+               .select(*hour, "_m", F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("_base")))
+    within = Window.partitionBy(*hour, "_m").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = (steps.withColumn("_level", F.sum("_d").over(within)).join(carried, [*hour, "_m"])
+             .groupBy(*hour).agg(F.max(F.col("_base") + F.col("_level")).alias("peak_slots")))
+    return totals.join(peaks, hour).select(
+        "task_type", F.timestamp_micros("_h").alias("hour"), "attempts", "mean_slots", "peak_slots")

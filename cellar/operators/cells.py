@@ -360,3 +360,36 @@ def compact_history(cells: DataFrame, max_versions: int, ttl_seconds: int | None
     times = [] if ttl_seconds is None else [F.col("ts") >= now - ttl_seconds * 1_000_000]
     vis = visible_puts(cells, now, times=times)
     return versions(vis, max_versions, with_seq=True).drop("version")
+
+
+def compact_log(cells: DataFrame, now: int) -> DataFrame:
+    """The log without what no read can show any more, also when older rows still arrive.
+
+    Drops overwritten, repeated and hidden puts. Every other version stays,
+    because a late marker may hide the newer ones. Of the markers the furthest
+    of each column and family stays, and each version marker once.
+    """
+    puts = versions(visible_puts(cells, now), with_seq=True).withColumn("op", F.lit("put"))
+    markers = (cells.filter(F.col("op").isin(*MARKER_OPS) & F.col("ts").isNotNull())
+               .groupBy("row_key", "family", F.when(F.col("op") != "del_family", F.col("qualifier")).alias("qualifier"), "op",
+                        F.when(F.col("op") == "del_version", F.col("ts")).alias("_version"))
+               .agg(F.max("ts").alias("ts"), F.max("seq").alias("seq")).withColumn("value", F.lit(None).cast("string")))
+    return puts.select(*CELL_COLUMNS).unionByName(markers.select(*CELL_COLUMNS))
+
+
+def changes_between(cells: DataFrame, t1: int, t2: int) -> DataFrame:
+    """Cells that differ between the tables as of two instants: ``added``, ``removed`` or ``changed``.
+
+    Only rows logged with a time up to an instant count for it, markers
+    included. Both states meet in one aggregate per cell, where NULL values
+    and qualifiers equal each other.
+    """
+    def as_of(t: int, side: str) -> DataFrame:
+        return latest(visible_puts(cells.filter(F.col("ts") <= t), None)).select(*CELL, F.struct("value").alias(side))
+
+    both = as_of(t1, "_old").unionByName(as_of(t2, "_new"), allowMissingColumns=True)
+    cell = both.groupBy(*CELL).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    change = (F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("removed"))
+              .otherwise(F.lit("changed")))
+    return cell.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        *CELL, change.alias("change"), F.col("_old.value").alias("old_value"), F.col("_new.value").alias("new_value"))

@@ -304,3 +304,83 @@ def quota_headroom(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
     return limited.select(
         "path", "ns_used", "ns_quota", ns_left.alias("ns_left"), "raw_bytes", "ds_quota", ds_left.alias("ds_left"),
         F.greatest(ns_share, ds_share).alias("used_share"), "ns_over", "ds_over")
+
+
+#: Storage policies as (kind of one replica, kind of the others); every other policy wants disks only.
+STORAGE_POLICIES = {
+    "HOT": ("DISK", "DISK"),
+    "WARM": ("DISK", "ARCHIVE"),
+    "COLD": ("ARCHIVE", "ARCHIVE"),
+    "ALL_SSD": ("SSD", "SSD"),
+    "ONE_SSD": ("SSD", "DISK"),
+    "LAZY_PERSIST": ("RAM_DISK", "DISK"),
+}
+
+
+def storage_policy_of(paths: DataFrame, policies: DataFrame) -> DataFrame:
+    """``path`` and ``policy`` of every distinct path: its own, else the nearest ancestor's, else HOT."""
+    wanted = paths.select("path").distinct()
+    above = wanted.select(F.col("path").alias("_file"), F.explode(F.concat(F.array("path"), ancestor_dirs(F.col("path")))).alias("path"))
+    found = (above.join(policies.select("path", "policy"), "path").groupBy(F.col("_file").alias("path"))
+             .agg(F.max_by("policy", F.length("path")).alias("policy")))
+    return wanted.join(found, "path", "left").select("path", F.coalesce("policy", F.lit("HOT")).alias("policy"))
+
+
+def audit_storage_tiers(blocks: DataFrame, policies: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Blocks with replicas on other kinds of storage than their policy wants, and the least work to mend it.
+
+    ``replicas`` has one kind of storage for each block and node; NULL is a disk.
+    """
+    kind = F.coalesce("storage", F.lit("DISK"))
+    kinds = sorted({k for pair in STORAGE_POLICIES.values() for k in pair})
+    stored = (replicas.groupBy("block_id", "node").agg(F.max(kind).alias("_k"))
+              .groupBy("block_id").agg(F.count(F.lit(1)).alias("replicas"), *[F.count_if(F.col("_k") == k).alias(f"_{k}") for k in kinds]))
+
+    def in_place(one: str, rest: str) -> Column:
+        if one == rest:
+            return F.col(f"_{one}")
+        return F.least(F.col(f"_{one}"), F.lit(1)) + F.least(F.col(f"_{rest}"), F.col("replicas") - 1)
+
+    right = in_place(*STORAGE_POLICIES["HOT"])
+    for policy, pair in STORAGE_POLICIES.items():
+        right = F.when(F.col("policy") == policy, in_place(*pair)).otherwise(right)
+    return (blocks.select("block_id", "path", "num_bytes").join(stored, "block_id")
+            .join(storage_policy_of(blocks, policies), "path")
+            .withColumn("moves", F.col("replicas") - right).filter("moves > 0")
+            .select("block_id", "path", "policy", "replicas", "moves", (F.col("moves") * F.col("num_bytes")).alias("move_bytes")))
+
+
+def replicas_on_live_nodes(blocks: DataFrame, reports: DataFrame, beats: DataFrame, timeout_s: int) -> DataFrame:
+    """Blocks with ``sources``, the nodes that hold a whole replica and sent a beat within the timeout.
+
+    The newest beat of all nodes is taken as the present.
+    """
+    last = beats.groupBy("node").agg(F.max(F.unix_micros(F.col("ts").cast("timestamp"))).alias("_t"))
+    alive = (last.withColumn("_now", F.max("_t").over(Window.partitionBy()))
+             .filter(F.col("_now") - F.col("_t") < timeout_s * 1_000_000).select("node"))
+    whole = (reports.select("block_id", "num_bytes", "node").join(blocks.select("block_id", "num_bytes"), ["block_id", "num_bytes"])
+             .join(alive, "node").groupBy("block_id").agg(F.sort_array(F.collect_set("node")).alias("sources")))
+    return (blocks.select("block_id", "path", "num_bytes", "replication").join(whole, "block_id", "left")
+            .withColumn("sources", F.coalesce("sources", F.array().cast("array<string>"))))
+
+
+def copy_work_list(live: DataFrame) -> DataFrame:
+    """Blocks that lack replicas but still have one: copies needed and the nodes to copy from."""
+    return (live.withColumn("copies", (F.col("replication") - F.size("sources")).cast("bigint"))
+            .filter((F.col("copies") > 0) & (F.size("sources") > 0))
+            .select("block_id", "path", "num_bytes", "copies", "sources"))
+
+
+def file_damage(inventory: DataFrame, live: DataFrame) -> DataFrame:
+    """Files that cannot be read in full (``unreadable``) or lack replicas (``at_risk``), from the blocks' live replicas."""
+    n = F.size("sources")
+    short = (n > 0) & (n < F.col("replication"))
+    per_path = live.groupBy("path").agg(
+        F.count(F.lit(1)).alias("blocks"), F.count_if(n == 0).alias("missing"), F.count_if(short).alias("short"),
+        F.sum("num_bytes").alias("_bytes"), F.sum(F.when(short, (F.col("replication") - n) * F.col("num_bytes"))).alias("copy_bytes"))
+    files = inventory.filter(~F.col("is_dir")).select("inode_id", "path", "length").join(per_path, "path", "left").fillna(
+        0, ["blocks", "missing", "short", "_bytes", "copy_bytes"])
+    status = (F.when((F.col("missing") > 0) | (F.col("_bytes") != F.col("length")), F.lit("unreadable"))
+              .when(F.col("short") > 0, F.lit("at_risk")))
+    return (files.withColumn("status", status).filter(F.col("status").isNotNull())
+            .select("inode_id", "path", "status", "blocks", "missing", "short", F.col("copy_bytes").cast("bigint").alias("copy_bytes")))

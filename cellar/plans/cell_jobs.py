@@ -186,6 +186,14 @@ def compact_cell_history(spark: SparkSession, data_dir: str, max_versions: int =
     return spark.read.schema(kept.schema).parquet(out).select("row_key", "family", "qualifier", "ts", "seq", "value")
 
 
+def export_cell_changes(spark: SparkSession, data_dir: str, t1: int = 1794009600000000,
+                        t2: int = 1794096000000000) -> DataFrame:
+    """Write the cells added, changed or removed on 2026-11-08 (UTC) as a change feed."""
+    out = scratch_dir(spark, "export_cell_changes")
+    C.changes_between(cell_log(spark, data_dir), t1, t2).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # --- SQL stating what the jobs above return, for DuckDB over the same tables ---
 # Visible versions written the slow, obvious way: one row per distinct log
 # row, the highest-seq put per cell and ts, and correlated NOT EXISTS checks
@@ -319,3 +327,24 @@ SELECT path AS row_key, 'meta' AS family, q AS qualifier, epoch_us(mtime) AS ts,
        'put' AS op, v AS value
 FROM u WHERE v IS NOT NULL
 """
+
+
+def as_of_sql(t: int) -> str:
+    """Current cells of the log cut at ``t``, with NULL qualifiers equal to each other."""
+    return f"""
+SELECT row_key, family, qualifier, value FROM cell_log b WHERE op = 'put' AND ts <= {t}
+  AND NOT EXISTS (SELECT 1 FROM cell_log m WHERE m.row_key = b.row_key AND m.family = b.family AND m.ts <= {t} AND m.ts >= b.ts
+    AND (m.op = 'del_family' OR (m.qualifier IS NOT DISTINCT FROM b.qualifier
+         AND (m.op = 'del_column' OR (m.op = 'del_version' AND m.ts = b.ts)))))
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) = 1
+"""
+
+
+EXPORT_CELL_CHANGES_SQL = f"""
+WITH u AS (SELECT *, 1 AS side FROM ({as_of_sql(1794009600000000)}) UNION ALL SELECT *, 2 FROM ({as_of_sql(1794096000000000)})),
+g AS (SELECT row_key, family, qualifier, bool_or(side = 1) AS had, bool_or(side = 2) AS has,
+             max(value) FILTER (WHERE side = 1) AS old_value, max(value) FILTER (WHERE side = 2) AS new_value FROM u GROUP BY ALL)
+SELECT row_key, family, qualifier, CASE WHEN NOT had THEN 'added' WHEN NOT has THEN 'removed' ELSE 'changed' END AS change,
+       old_value, new_value
+FROM g WHERE had <> has OR old_value IS DISTINCT FROM new_value
+"""

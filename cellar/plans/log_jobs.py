@@ -114,3 +114,47 @@ SELECT job_id, task_type, count(*) AS tasks, sum(n) AS attempts, count(*) FILTER
        max(n) AS max_attempts, (count(*) FILTER (WHERE n > 1)) / count(*) AS retry_share
 FROM t GROUP BY job_id, task_type
 """
+
+
+def map_data_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many map attempts of each job ran near their input, and the bytes moved for the others."""
+    return A.map_data_locality(task_attempts(spark, data_dir), read_table(spark, data_dir, "map_inputs"),
+                               read_table(spark, data_dir, "block_reports"))
+
+
+MAP_DATA_LOCALITY_SQL = f"""
+WITH a AS (SELECT DISTINCT attempt_id, job_id, node, input_bytes FROM ({PARSED_ATTEMPTS_SQL}) WHERE task_type = 'm'),
+r AS (SELECT node, rack FROM block_reports GROUP BY node, rack
+      QUALIFY row_number() OVER (PARTITION BY node ORDER BY count(*) DESC, rack) = 1),
+k AS (SELECT a.*, CASE
+        WHEN a.node IS NULL OR NOT EXISTS (SELECT 1 FROM block_reports b WHERE b.block_id = i.block_id) THEN 'unknown'
+        WHEN EXISTS (SELECT 1 FROM block_reports b WHERE b.block_id = i.block_id AND b.node = a.node) THEN 'node_local'
+        WHEN EXISTS (SELECT 1 FROM block_reports b JOIN r ON r.node = b.node JOIN r o ON o.rack = r.rack
+                     WHERE b.block_id = i.block_id AND o.node = a.node) THEN 'rack_local'
+        ELSE 'remote' END AS kind
+      FROM a LEFT JOIN map_inputs i ON i.attempt_id = a.attempt_id)
+SELECT job_id, count(*) AS attempts, count(*) FILTER (WHERE kind = 'node_local') AS node_local,
+       count(*) FILTER (WHERE kind = 'rack_local') AS rack_local, count(*) FILTER (WHERE kind = 'remote') AS remote,
+       count(*) FILTER (WHERE kind = 'unknown') AS unknown,
+       CAST(coalesce(sum(input_bytes) FILTER (WHERE kind IN ('rack_local', 'remote')), 0) AS BIGINT) AS moved_bytes
+FROM k GROUP BY job_id
+"""
+
+
+def slot_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map and reduce slots in use per hour, on average and at the peak."""
+    return A.slot_usage_by_hour(task_attempts(spark, data_dir), LOG_END)
+
+
+SLOT_USAGE_BY_HOUR_SQL = f"""
+WITH a AS (SELECT DISTINCT attempt_id, task_type, epoch_us(started) AS s,
+             epoch_us(coalesce(finished, TIMESTAMPTZ '2026-11-09 00:00:00+00')) AS e FROM ({PARSED_ATTEMPTS_SQL})),
+p AS (SELECT task_type, h, greatest(s, h * 3600000000) AS s, least(e, (h + 1) * 3600000000) AS e
+      FROM (SELECT *, unnest(range(s // 3600000000, (e - 1) // 3600000000 + 1)) AS h FROM a WHERE e > s)),
+c AS (SELECT task_type, h, t, sum(d) AS d
+      FROM (SELECT task_type, h, s AS t, 1 AS d FROM p UNION ALL SELECT task_type, h, e, -1 FROM p) GROUP BY ALL),
+l AS (SELECT task_type, h, sum(d) OVER (PARTITION BY task_type, h ORDER BY t) AS n FROM c),
+m AS (SELECT task_type, h, CAST(max(n) AS BIGINT) AS peak_slots FROM l GROUP BY ALL),
+g AS (SELECT task_type, h, count(*) AS attempts, sum(e - s) / 3600000000 AS mean_slots FROM p GROUP BY ALL)
+SELECT task_type, to_timestamp(h * 3600) AS hour, attempts, mean_slots, peak_slots FROM g JOIN m USING (task_type, h)
+"""
