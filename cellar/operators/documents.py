@@ -9,11 +9,15 @@ task.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions import json as J
 from cellar.operators.keyed import Split
+from cellar.session import materialize
 
 _EMPTY_FIELDS = "map<string,variant>"
 
@@ -187,3 +191,50 @@ def profile_schema(docs: DataFrame) -> DataFrame:
     paths = top.select(F.explode(F.concat(level1, level2, level3, level4)).alias("p"))
     return paths.groupBy(F.col("p.path").alias("path"), F.col("p.type").alias("type")).agg(
         F.count(F.lit(1)).alias("n"))
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "integer", float: "number", bool: "boolean",
+               type(None): "null"}
+
+
+def _types_by_path(body: str) -> list[tuple[str, list[str]]]:
+    """Every field path of a JSON object, at any depth, with the types found there in order."""
+    found: dict[str, set[str]] = {}
+    below = [("", json.loads(body, parse_int=lambda _: 0))]
+    while below:
+        path, value = below.pop()
+        if isinstance(value, dict):
+            inner = [(f"{path}.{name}" if path else name, v) for name, v in value.items()]
+        else:
+            inner = [(f"{path}[]", v) for v in value]
+        for at, v in inner:
+            found.setdefault(at, set()).add(_JSON_TYPES[type(v)])
+        below += [(at, v) for at, v in inner if isinstance(v, (dict, list))]
+    return [(at, sorted(types)) for at, types in found.items()]
+
+
+def field_types(body: Column) -> Column:
+    """Types by field path of a valid JSON object, as ``map<string, array<string>>``."""
+    @F.arrow_udf("map<string, array<string>>")
+    def types(bodies: pa.Array) -> pa.Array:
+        return pa.array([_types_by_path(b) for b in bodies.to_pylist()], pa.map_(pa.string(), pa.list_(pa.string())))
+    return types(body)
+
+
+def type_drift(versions: DataFrame) -> DataFrame:
+    """Field paths whose types differ between a version of a document and the one before it.
+
+    ``versions`` has valid bodies with ``doc_id`` and ``updated``. Versions are
+    ordered within a day; across days only the last one of each day is
+    carried on, so a document with very many versions spreads over tasks.
+    """
+    v = materialize(versions.dropDuplicates(["doc_id", "updated"]).select(
+        "doc_id", "updated", F.to_date("updated").alias("_day"), field_types(F.col("body")).alias("_types")))
+    carried = v.groupBy("doc_id", "_day").agg(F.max_by("_types", "updated").alias("_last")).select(
+        "doc_id", "_day", F.lag("_last").over(Window.partitionBy("doc_id").orderBy("_day")).alias("_last"))
+    earlier = F.lag("_types").over(Window.partitionBy("doc_id", "_day").orderBy("updated"))
+    pairs = v.withColumn("_before", earlier).join(carried, ["doc_id", "_day"]).withColumn(
+        "_before", F.coalesce("_before", "_last")).filter(F.col("_before").isNotNull())
+    fields = pairs.select("doc_id", "updated", "_before", F.explode("_types").alias("path", "new_types"))
+    return (fields.withColumn("old_types", F.try_element_at("_before", F.col("path")))
+            .filter(F.col("old_types") != F.col("new_types")).select("doc_id", "updated", "path", "old_types", "new_types"))

@@ -85,3 +85,13 @@ def sort_docs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame
 def profile_doc_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field paths with their JSON types and occurrence counts."""
     return D.profile_schema(collection(spark, data_dir))
+
+
+def doc_field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that changed their JSON type from one version of a document to the next.
+
+    Versions with an invalid body are set aside below the shared scratch folder.
+    """
+    split = D.valid_patches(read_table(spark, data_dir, "student_docs"))
+    split.rejected.write.parquet(scratch_dir(spark, "doc_field_type_drift") + "/rejected")
+    return D.type_drift(split.good)

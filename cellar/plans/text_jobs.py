@@ -13,10 +13,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.functions.text import field, split_fields
 from cellar.operators import keyed, usercode
 from cellar.operators.approx import distinct_count_by_key
 from cellar.session import read_table, scratch_dir
-from cellar.sources.text import lines_under, read_kv_text, write_kv_text
+from cellar.sources.text import lines_under, read_kv_text, read_lines, write_kv_text
 
 FAVOURITES = "/in/buyer_favorite/"
 CLICKS = "/in/goods_click/"
@@ -197,6 +198,31 @@ def approx_distinct_goods_per_buyer(spark: SparkSession, data_dir: str) -> DataF
     return distinct_count_by_key(pairs, "buyer", "goods", "n_goods", exact_below=100, rsd=0.02)
 
 
+def goods_interest_report(spark: SparkSession, favourites: str, clicks: str) -> DataFrame:
+    """Saves, distinct buyers, click lines and clicks per goods, from two folders of text files.
+
+    Invalid lines of either input are set aside in ``rejected/``. The report is
+    written to ``report/`` as tab-separated text in goods order. Buyers are
+    first counted once per goods, and both inputs meet in one sum per goods, so
+    a popular one costs one row per task.
+    """
+    out = scratch_dir(spark, "goods_interest_report")
+    saved = keyed.second_field(read_lines(spark, favourites).withColumnRenamed("value", "line"), out="goods")
+    clicked = keyed.keyed_int_values(read_lines(spark, clicks).withColumnRenamed("value", "line"))
+    _write_rejected(saved.rejected.select("src_file", "line", "reason").unionByName(
+        clicked.rejected.select("src_file", "line", "reason")), f"{out}/rejected")
+    saves = (saved.good.groupBy("goods", field(split_fields("line"), 0).alias("buyer")).agg(F.count(F.lit(1)).alias("saves"))
+             .groupBy("goods").agg(F.sum("saves").alias("saves"), F.count(F.lit(1)).alias("buyers")))
+    sums = clicked.good.groupBy(F.col("key").alias("goods")).agg(
+        F.count(F.lit(1)).alias("click_lines"), F.sum(F.col("value").cast("bigint")).alias("clicks"))
+    numbers = ["saves", "buyers", "click_lines", "clicks"]
+    report = saves.unionByName(sums, allowMissingColumns=True).groupBy("goods").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in numbers])
+    write_kv_text(report.select("goods", F.concat_ws("\t", *numbers).alias("numbers")), f"{out}/report", "goods", "numbers")
+    back = read_kv_text(spark, f"{out}/report", "goods", "numbers").withColumn("numbers", F.split("numbers", "\t"))
+    return back.select("goods", *[F.col("numbers")[i].cast("bigint").alias(c) for i, c in enumerate(numbers)]).orderBy("goods")
+
+
 # --- user-defined map and reduce -------------------------------------------
 
 _WORD = re.compile(r"[^ \t\n\r\f]+")

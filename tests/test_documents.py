@@ -84,3 +84,12 @@ def test_sort_docs_puts_missing_last(spark):
     docs = collection(spark, {"a": '{"year": 2}', "b": '{"year": "3"}', "c": '{"year": 2}', "d": '{"year": 5}'})
     out = D.sort_docs(docs, J.integer_at(F.col("doc"), "$.year"), 3).collect()
     assert [(r["rank"], r["doc_id"], r["year"]) for r in out] == [(1, "d", 5), (2, "a", 2), (3, "c", 2)]
+
+
+def test_type_drift_between_versions(spark):
+    bodies = [("a", 1, '{"x": 1, "y": {"z": [1, "s"]}, "only": 1}'), ("a", 2, '{"y": {"z": [2.0]}, "x": 5}'), ("a", 3, '{"x": 1'),
+              ("a", 30, '{"x": null, "y": []}'), ("a", 30, '{"x": null, "y": []}'), ("b", 4, '{"x": "s"}')]
+    rows = spark.createDataFrame(bodies, "doc_id string, day int, body string").selectExpr(
+        "doc_id", "timestamp_seconds(day * 50000) AS updated", "body")
+    got = {(r.path, *r.old_types, "->", *r.new_types) for r in D.type_drift(D.valid_patches(rows).good).collect()}
+    assert got == {("y.z[]", "integer", "string", "->", "number"), ("x", "integer", "->", "null"), ("y", "object", "->", "array")}

@@ -123,3 +123,14 @@ def test_click_mapper_matches_column_rules(spark):
     split = keyed.keyed_int_values(lines(spark, values))
     spark_side = [(r["key"], r["value"]) for r in split.good.collect()]
     assert sorted(python) == sorted(spark_side)
+
+
+def test_goods_interest_from_text_files(spark, tmp_dir):
+    import os
+    files = {"fav/a": "b1\tg1\tt\nb1\tg1\r\nb2\tg1\nb2\nb3\t\tt\n", "click/x/y": "g1\t5\ng1\t-7\ng2\tx\n\t2147483647\rg3\t1\t9"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{name}"), exist_ok=True)
+        with open(f"{tmp_dir}/{name}", "w", newline="") as f:
+            f.write(text)
+    got = text_jobs.goods_interest_report(spark, f"{tmp_dir}/fav", f"{tmp_dir}/click/x")
+    assert [tuple(r) for r in got.collect()] == [("", 1, 1, 1, 2147483647), ("g1", 3, 2, 2, -2), ("g3", 0, 0, 1, 1)]
