@@ -282,16 +282,22 @@ def newest_first(cells: DataFrame, k: int) -> DataFrame:
 def scan_page(cells: DataFrame, after_key: str | None, n: int, now: int) -> DataFrame:
     """Keyset pagination: the ``n`` next rows after ``after_key`` with their cells.
 
-    Finds the page's row keys first (a top-n over distinct visible keys), then
-    reads just those rows; the page is at most ``n`` keys.
+    Takes the next few hundred row keys, resolves what is visible in that key
+    range only, and goes on with a wider range until the page is full, so a
+    page costs the same wherever it begins. The page is at most ``n`` keys.
     """
-    rows = cells if after_key is None else cells.filter(F.col("row_key") > after_key)
-    page = (visible_puts(rows, now).select("row_key").distinct()
-            .orderBy("row_key").limit(n))
-    keys = [r["row_key"] for r in page.collect()]
-    if not keys:
-        return latest(visible_puts(rows.limit(0), now))
-    return scan(cells.filter(F.col("row_key").isin(*keys)), now=now)
+    keys: list[str] = []
+    step = max(256, 2 * n)
+    while len(keys) < n:
+        rest = cells if after_key is None else cells.filter(F.col("row_key") > after_key)
+        ahead = [r["row_key"] for r in rest.filter(F.col("op") == "put").select("row_key").distinct()
+                 .orderBy("row_key").limit(step).collect()]
+        if not ahead:
+            break
+        shown = visible_puts(rest.filter(F.col("row_key") <= ahead[-1]), now).select("row_key").distinct()
+        keys += [r["row_key"] for r in shown.orderBy("row_key").limit(n - len(keys)).collect()]
+        after_key, step = ahead[-1], min(2 * step, 100_000)
+    return scan(cells.filter(F.col("row_key").isin(*keys)) if keys else cells.limit(0), now=now)
 
 
 def to_rows(cells: DataFrame, family: str, schema: dict[str, str], now: int,
