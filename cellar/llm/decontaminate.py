@@ -17,6 +17,8 @@ NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
                for b in range(256))
 #: Windows in one automaton, about 1 GB. A larger benchmark is scanned by several, one after the other.
 MAX_WINDOWS = 1_000_000
+#: Bytes of benchmark text that every task can hold.
+MAX_BENCHMARK_BYTES = 200_000_000
 
 
 def _item_windows(items: list[bytes], size: int) -> Iterator[tuple[int, list[bytes]]]:
@@ -93,7 +95,11 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = 10) -> Colu
     any occurrence of a window is hit. Null and empty texts have no words;
     items without words or without an id, and repeated ones, add nothing. The
     benchmark's texts go to every task: they are a fixed set beside the corpus.
+    One of more than ``MAX_BENCHMARK_BYTES`` raises an error; check its parts
+    one after the other.
     """
+    if (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_BENCHMARK_BYTES:
+        raise ValueError("the benchmark is too large for every task to hold: check its parts one after the other")
     rows = benchmark.select(F.col("item_id").cast("string").alias("id"), F.col("text").cast("binary").alias("text")).where(
         "id is not null and text is not null").distinct().orderBy("id", "text").collect()
     ids, items = [r.id for r in rows], [bytes(r.text).translate(NORMAL) for r in rows]

@@ -187,7 +187,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall:
         found = classes.select("id", F.lit(0).cast("long").alias("found"), F.col("id").alias("component"))
     else:
         classes = classes.where(F.size("vector") == dim)
-        share = F.pmod(F.xxhash64(F.lit("fit"), "k1"), F.lit(1_000_000)) < F.lit(max(1000, int(1_000_000 * max_fit / n)))
+        share = F.pmod(F.xxhash64(F.lit("fit"), "k1"), F.lit(10**15)) < F.lit(10**15 * max_fit // n)
         sample = classes.where(share).select("vector").toArrow()["vector"].combine_chunks()
         if not len(sample):
             sample = classes.select("vector").limit(1).toArrow()["vector"].combine_chunks()

@@ -79,15 +79,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_tokens:
     of a shard is taken in part. A source at its cap may miss up to half a
     block in each shard. No document is taken more than
     ``max_repeats`` times. ``weights`` has source and weight; by default the
-    sources weigh 1, 2 and 3 in turn. Texts without words take nothing. A null
-    source is a source. ``version`` is a hash of the text.
+    sources weigh 1, 2 and 3 in turn. Nothing is taken of texts without words
+    or of a source without a weight. A null source is a source. ``version`` is a hash of the text.
     """
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                F.xxhash64("text").alias("version")), "sizes")
     sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs")),
                      "sources")
     weighed = sources.alias("s").join((weights or cyclic_weights(sources)).alias("w"),
-                                      F.col("s.source").eqNullSafe(F.col("w.source"))).select("s.*", "weight")
+                                      F.col("s.source").eqNullSafe(F.col("w.source")), "left").select(
+        "s.*", F.coalesce("weight", F.lit(0)).alias("weight"))
     targets = capped_targets(weighed, max_repeats).withColumn("everything", F.lit(0)).withColumn(
         "blocks", F.round(F.sum("target").over(Window.partitionBy("everything")) / block_tokens).cast("long"))
     quotas = stored(apportion(targets, ["everything"], "target", "blocks", "source", "source_blocks")

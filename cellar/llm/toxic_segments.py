@@ -45,26 +45,26 @@ def segments(words: list[bytes], weights: dict[bytes, float], other: float) -> l
 
     A segment is maximal if it scores more than each of its parts and than any
     longer segment around it with that property. Every word without a weight
-    scores ``other``, below 0.
+    scores ``other``, below 0. An open segment keeps the position of the last
+    one before it that begins lower, so a search skips all that lie between.
     """
     at, total = 0, 0.0
-    open_: list[tuple[int, int, float, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
     for i in [i for i, w in enumerate(words) if w in weights]:
         total += (i - at) * other
         left, at = total, i + 1
         total += weights[words[i]]
-        start, right = i, total
+        start, right, lower = i, total, len(open_) - 1
         while True:
-            # the last open segment that begins lower than this one
-            k = len(open_) - 1
-            while k >= 0 and open_[k][2] >= left:
-                k -= 1
-            if k < 0 or open_[k][3] >= right:
+            while lower >= 0 and open_[lower][2] >= left:
+                lower = open_[lower][4]
+            if lower < 0 or open_[lower][3] >= right:
                 break
-            start, left = open_[k][0], open_[k][2]
-            del open_[k:]
-        open_.append((start, i + 1, left, right))
-    return [(a, b, right - left) for a, b, left, right in open_]
+            joined = lower
+            start, _, left, _, lower = open_[joined]
+            del open_[joined:]
+        open_.append((start, i + 1, left, right, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in open_]
 
 
 def _evidence(found: list[tuple[int, int, float]], n_words: int, scale: float) -> float:

@@ -99,6 +99,12 @@ def test_benchmark_passages(spark, docs):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {3, 4, 5, 6, 9, None}
 
 
+def test_benchmark_too_large_for_a_task(docs, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_BYTES", 10)
+    with pytest.raises(ValueError, match="parts"):
+        decontaminate.drop_contaminated(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))
+
+
 def test_apportionment_matches_highest_quotients(spark):
     votes = {f"p{i}": v for i, v in enumerate([5300, 2400, 2300, 11, 1, 0, 2300])}
     for seats in (0, 1, 7, 100, 1001):
@@ -119,6 +125,8 @@ def test_mix_meets_targets(spark, docs):
     assert abs(mixed.groupBy("source").agg(F.first("target").alias("t")).agg(F.sum("t")).first()[0] - sum(len(t.split()) for _, t, _ in rows)) < 1
     assert source_mix.mix_sources(df.repartition(7)).exceptAll(mixed).count() == 0
     assert source_mix.mix_sources(docs).count() == len(ROWS)
+    one = source_mix.mix_sources(docs, spark.createDataFrame([("a", 1)], "source string, weight int"))
+    assert one.count() == len(ROWS) and one.where("source <=> 'a' and taken > 0").count() == one.where("taken > 0").count() > 0
 
 
 def test_language_model(docs):
@@ -166,6 +174,11 @@ def test_segments_match_the_definition():
         assert sum(b - a for a, b, _ in got) >= text.count(b"bad")
 
 
+def test_many_separate_segments_in_a_long_text():
+    text = [b"bad", b"ok", b"ok", b"ok"] * 200_000  # each segment begins lower than all before it
+    assert [s[:2] for s in toxic_segments.segments(text, {b"bad": 1.0}, -0.4)] == [(i, i + 1) for i in range(0, 800_000, 4)]
+
+
 def _labelled(spark, bad):
     rng = np.random.default_rng(4)
     rows = []
