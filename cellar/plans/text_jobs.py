@@ -35,15 +35,25 @@ def _write_rejected(rejected: DataFrame, out: str) -> None:
     rejected.write.mode("errorifexists").parquet(out)
 
 
+def file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files or folders, as input for the jobs that take lines."""
+    return read_lines(spark, paths).withColumnRenamed("value", "line")
+
+
 def buyer_favourite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Favourite lines per buyer, keyed by each line's first TAB token.
+    """Favourite lines per buyer, from the ``text_lines`` table."""
+    return count_favourites(favourite_lines(spark, data_dir), scratch_dir(spark, "buyer_favourite_counts"))
+
+
+def count_favourites(lines: DataFrame, out: str) -> DataFrame:
+    """Lines per buyer, keyed by each line's first TAB token.
 
     Lines without a token are set aside in ``rejected/``; the counts are
     written as ``key<TAB>n`` text in key byte order to ``counts/``, which must
     not exist yet. Returns the written counts.
     """
-    out = scratch_dir(spark, "buyer_favourite_counts")
-    split = keyed.keyed_by_first_token(favourite_lines(spark, data_dir))
+    spark = lines.sparkSession
+    split = keyed.keyed_by_first_token(lines)
     _write_rejected(split.rejected, f"{out}/rejected")
     write_kv_text(keyed.count_by_key(split.good), f"{out}/counts", "key", "n")
     return (read_kv_text(spark, f"{out}/counts", "key", "n")
@@ -59,13 +69,18 @@ GROUP BY 1
 
 
 def goods_click_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer mean of clicks per goods key, from the ``text_lines`` table."""
+    return mean_clicks(click_lines(spark, data_dir), scratch_dir(spark, "goods_click_means"))
+
+
+def mean_clicks(lines: DataFrame, out: str) -> DataFrame:
     """Integer mean of clicks per goods key, truncated toward zero.
 
     Invalid click lines are set aside in ``rejected/`` with their reason; the
     means are written as ``key<TAB>mean`` text in key byte order.
     """
-    out = scratch_dir(spark, "goods_click_means")
-    split = keyed.keyed_int_values(click_lines(spark, data_dir))
+    spark = lines.sparkSession
+    split = keyed.keyed_int_values(lines)
     _write_rejected(split.rejected, f"{out}/rejected")
     write_kv_text(keyed.int_mean_by_key(split.good), f"{out}/means", "key", "mean")
     return (read_kv_text(spark, f"{out}/means", "key", "mean")
@@ -102,12 +117,17 @@ SELECT key, list_sort(list(CAST(value AS INTEGER))) AS clicks FROM v GROUP BY ke
 
 
 def distinct_favourite_goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct second field of the favourite lines, written sorted as text.
+    """Each goods key of the favourite lines once, from the ``text_lines`` table."""
+    return distinct_goods(favourite_lines(spark, data_dir), scratch_dir(spark, "distinct_favourite_goods"))
+
+
+def distinct_goods(lines: DataFrame, out: str) -> DataFrame:
+    """Each distinct second field of the lines, written sorted as text.
 
     Lines with fewer than two fields are set aside in ``rejected/``.
     """
-    out = scratch_dir(spark, "distinct_favourite_goods")
-    split = keyed.second_field(favourite_lines(spark, data_dir), out="goods")
+    spark = lines.sparkSession
+    split = keyed.second_field(lines, out="goods")
     _write_rejected(split.rejected, f"{out}/rejected")
     write_kv_text(keyed.distinct_values(split.good, "goods"), f"{out}/goods", "goods")
     return read_kv_text(spark, f"{out}/goods", "goods", None).orderBy("goods")
@@ -207,8 +227,8 @@ def goods_interest_report(spark: SparkSession, favourites: str, clicks: str) ->
     a popular one costs one row per task.
     """
     out = scratch_dir(spark, "goods_interest_report")
-    saved = keyed.second_field(read_lines(spark, favourites).withColumnRenamed("value", "line"), out="goods")
-    clicked = keyed.keyed_int_values(read_lines(spark, clicks).withColumnRenamed("value", "line"))
+    saved = keyed.second_field(file_lines(spark, favourites), out="goods")
+    clicked = keyed.keyed_int_values(file_lines(spark, clicks))
     _write_rejected(saved.rejected.select("src_file", "line", "reason").unionByName(
         clicked.rejected.select("src_file", "line", "reason")), f"{out}/rejected")
     saves = (saved.good.groupBy("goods", field(split_fields("line"), 0).alias("buyer")).agg(F.count(F.lit(1)).alias("saves"))

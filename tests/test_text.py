@@ -134,3 +134,15 @@ def test_goods_interest_from_text_files(spark, tmp_dir):
             f.write(text)
     got = text_jobs.goods_interest_report(spark, f"{tmp_dir}/fav", f"{tmp_dir}/click/x")
     assert [tuple(r) for r in got.collect()] == [("", 1, 1, 1, 2147483647), ("g1", 3, 2, 2, -2), ("g3", 0, 0, 1, 1)]
+
+
+def test_coded_jobs_from_text_files(spark, tmp_dir):
+    favourites = ["b2\tg1\tt", "b1\tg2\tt", "b1\tg1\tt", "", "b10"]
+    clicks = ["g2\t5", "g2\t-8", "g1\t7", "g1\tx", "g10\t1"]
+    for name, lines in (("fav", favourites), ("click", clicks)):
+        spark.createDataFrame([(x,) for x in lines], "value string").repartition(3).write.text(f"{tmp_dir}/{name}")
+    saved, clicked = (text_jobs.file_lines(spark, f"{tmp_dir}/{name}") for name in ("fav", "click"))
+    assert [tuple(r) for r in text_jobs.count_favourites(saved, tmp_dir + "/a").collect()] == [("b1", 2), ("b10", 1), ("b2", 1)]
+    assert [tuple(r) for r in text_jobs.mean_clicks(clicked, tmp_dir + "/b").collect()] == [("g1", 7), ("g10", 1), ("g2", -1)]
+    assert [r.goods for r in text_jobs.distinct_goods(saved, tmp_dir + "/c").collect()] == ["g1", "g2"]
+    assert spark.read.parquet(tmp_dir + "/b/rejected").count() == 1
