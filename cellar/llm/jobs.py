@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import (chat_snapshots, decontaminate, embedding_dedup, line_dedup, ngram_scoring, pii_votes,
-                        rule_quality, simhash_dedup, source_mix, toxic_segments)
+from cellar.llm import (bit_plane_clusters, chat_snapshots, decontaminate, embedding_dedup, importance_draw, line_dedup,
+                        ngram_scoring, pii_votes, rule_quality, simhash_dedup, source_mix, token_counts, toxic_segments)
 from cellar.llm.common import fold
 from cellar.session import read_table
 
@@ -83,3 +85,28 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
                         _sha256(pii_votes.joined_spans(F.col("found.exact"))).alias("base_sha256"),
                         pii_votes.joined_spans(F.col("found.every")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components, with a digest of its centroid."""
+    found = bit_plane_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        _sha256(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark; the others have no rank."""
+    drawn = importance_draw.draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
+
+    ``tokenizer`` is a vocabulary file, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = token_counts.prefix_counts(F.col("text"), path)["n_tokens"]
+    return read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
