@@ -53,13 +53,14 @@ def chat_texts(turns: DataFrame) -> DataFrame:
     """Each maximal conversation as one text: conv_id, n_turns, n_copies, text.
 
     A turn is rendered as ``<|role|>``, a newline, its text and ``<|end|>``; a
-    null role or text is empty. An empty table gives no rows; other columns
-    are ignored.
+    null role or text is empty. A ``<|`` within a role or text becomes ``<\\|``
+    (and ``<\\|`` gains another backslash), so no text can pass for a turn. An
+    empty table gives no rows; other columns are ignored.
     """
     kept = maximal_conversations(turns)
     said = turns.select("conv_id", F.struct("turn", "role", "text").alias("turn")).join(kept.select("conv_id"), "conv_id", "left_semi")
-    blank = F.lit("")
-    line = lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], blank), F.lit("|>\n"), F.coalesce(t["text"], blank), F.lit("<|end|>"))
+    plain = lambda part: F.regexp_replace(F.coalesce(part, F.lit("")), r"<(\\*)\|", r"<\\$1|")
+    line = lambda t: F.concat(F.lit("<|"), plain(t["role"]), F.lit("|>\n"), plain(t["text"]), F.lit("<|end|>"))
     texts = said.groupBy("conv_id").agg(_in_order(F.col("turn")).alias("turns")).select(
         "conv_id", F.array_join(F.transform("turns", line), "\n").alias("text"))
     return kept.join(texts, "conv_id").select("conv_id", "n_turns", "n_copies", "text")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from cellar.llm.components import connected_components
 
 #: Rows of either kind that meet in one group, and home rows compared at once.
 GROUP_ROWS, BLOCK = 4096, 512
+#: Cells that an index has at most: two codebooks of 256 centroids.
+CELLS = 256 * 256
 
 
 def _units(vectors: pa.Array, dim: int) -> np.ndarray:
@@ -92,14 +95,18 @@ def fit_index(units: np.ndarray, n_vectors: int, similarity: float, recall: floa
     return MultiIndex(index.books, float(np.quantile(cost, recall)) + 1e-9)
 
 
-def _place(index: MultiIndex, dim: int):
+def _place(indexes: dict[int, MultiIndex]):
+    """Find the cells of each vector in the index for its length; cells of different lengths have different numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                home, visits = index.cells(_units(batch["vector"], dim))
+            lengths = pc.list_value_length(batch["vector"])
+            for dim in lengths.unique().to_pylist():
+                some, first = batch.filter(pc.equal(lengths, dim)), dim * CELLS
+                whole = MultiIndex((np.zeros((1, dim // 2)), np.zeros((1, dim - dim // 2))), 0.0)
+                home, visits = indexes.get(dim, whole).cells(_units(some["vector"], dim))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(home, pa.int64()), pa.array(visits, pa.list_(pa.int64()))],
-                    [*batch.schema.names, "cell", "visits"])
+                    [*some.columns, pa.array(home + first, pa.int64()), pa.array([v + first for v in visits], pa.list_(pa.int64()))],
+                    [*some.schema.names, "cell", "visits"])
     return run
 
 
@@ -120,7 +127,7 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = new
 
 
-def _verify(dim: int, similarity: float):
+def _verify(similarity: float):
     """Compare home vectors with visitors of their cell by cosine; return links (n null) and counts of links (b null).
 
     A pair may meet in the home cells of both vectors. It counts where the
@@ -130,15 +137,16 @@ def _verify(dim: int, similarity: float):
         for table in whole_groups(batches, ["bucket", "part"]):
             starts = group_starts(table, ["bucket", "part"])
             ids, weights, cells, is_home = (table[c].to_numpy() for c in ("id", "weight", "cell", "home"))
-            units = _units(table["vector"].combine_chunks(), dim)
+            vectors = table["vector"].combine_chunks()
             visits = table["visits"].combine_chunks()
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray, bool]] = []
             for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
                 homes, guests = (start + np.flatnonzero(m) for m in (is_home[start:end], ~is_home[start:end]))
                 here = table["bucket"][start].as_py()
+                units = _units(vectors.slice(start, end - start), here // CELLS)
                 for at in range(0, len(homes), BLOCK):
                     part = homes[at:at + BLOCK]
-                    i, j = np.nonzero(units[part] @ units[guests].T >= similarity)
+                    i, j = np.nonzero(units[part - start] @ units[guests - start].T >= similarity)
                     x, y = part[i], guests[j]
                     other = ids[x] != ids[y]
                     x, y = x[other], y[other]
@@ -173,32 +181,33 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall:
     is indexed and searched for. ``component_id`` is the smallest vec_id that
     links reach, ``kept`` marks the row that has it.
 
-    Vectors that are null, zero, of another length than the longest, or hold
-    null or non-finite components link with nothing, nor do rows without a
-    vec_id, which have no component and are kept.
+    Vectors of different lengths never link. Each length has an index of its
+    own, or a single cell if the sample holds no two vectors of that length.
+    Vectors that are null, zero, or hold null or non-finite components link
+    with nothing, nor do rows without a vec_id, which have no component and
+    are kept.
     """
     rows = vectors.select("vec_id", F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2"),
                           F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")))) & F.exists("vector", lambda x: x != 0)
     classes = stored(rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite).groupBy("k1", "k2").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector")), "vectors")
-    n, dim = classes.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    if not n or dim < 2:
+    n, kind = classes.count(), vectors.schema["embedding"].dataType.simpleString()
+    if not n:
         found = classes.select("id", F.lit(0).cast("long").alias("found"), F.col("id").alias("component"))
     else:
-        classes = classes.where(F.size("vector") == dim)
         share = F.pmod(F.xxhash64(F.lit("fit"), "k1"), F.lit(10**15)) < F.lit(10**15 * max_fit // n)
         sample = classes.where(share).select("vector").toArrow()["vector"].combine_chunks()
-        if not len(sample):
-            sample = classes.select("vector").limit(1).toArrow()["vector"].combine_chunks()
-        index = fit_index(_units(sample, dim), n, similarity, recall)
+        lengths = pc.list_value_length(sample)
+        indexes = {dim: fit_index(_units(some, dim), n * len(some) // len(sample), similarity, recall)
+                   for dim in lengths.unique().to_pylist() if dim > 1 and len(some := sample.filter(pc.equal(lengths, dim))) > 1}
         placed = stored(classes.select("id", "weight", "vector").mapInArrow(
-            _place(index, dim), "id long, weight long, vector array<float>, cell long, visits array<long>"), "cells")
+            _place(indexes), f"id long, weight long, vector {kind}, cell long, visits array<long>"), "cells")
         own = placed.select(F.col("cell").alias("bucket"), F.lit(True).alias("home"), "*")
         guests = placed.select(F.explode("visits").alias("bucket"), F.lit(False).alias("home"), "id", "weight", "vector",
                                "cell", F.array().cast("array<long>").alias("visits"))
         pairs = stored(deal_groups(own.unionByName(guests), GROUP_ROWS).mapInArrow(
-            _verify(dim, similarity), "a long, b long, n long"), "vector-links")
+            _verify(similarity), "a long, b long, n long"), "vector-links")
         counts = pairs.where("n is not null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("found"))
         parts = connected_components(pairs.where("b is not null").select("a", "b")).withColumnRenamed("node", "id")
         found = classes.select("id").distinct().join(counts, "id", "left").join(parts, "id", "left").select(

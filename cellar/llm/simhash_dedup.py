@@ -125,20 +125,24 @@ def group_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     once, however many they are. A document without a doc_id links with
     nothing and has no component.
     """
+    rooted, smallest = _components(prints, F.col("doc_id"), max_bits)
+    ids = stored(rooted.join(smallest, "component").select("fingerprint", F.col("first").alias("component_id")), "groups")
+    return prints.join(ids, "fingerprint", "left").select(
+        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def _components(prints: DataFrame, order: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Component of each fingerprint of a document with an id, and the first document of each component by ``order``."""
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits is 0 to 3: the anchors cover differences of 1 bit in a half")
-    firsts = stored(prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint")
-                    .agg(F.min("doc_id").alias("first_doc")), "fingerprints")
+    firsts = stored(prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
     members = firsts.select(F.col("fingerprint").alias("id")).mapInArrow(
         _to_anchors, "bucket long, home boolean, id long")
     links = deal_groups(members, GROUP_ROWS).mapInArrow(_link(max_bits), "a long, b long")
     parts = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = firsts.join(parts, "fingerprint", "left").select(
-        "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = rooted.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    ids = stored(rooted.join(smallest, "component").select("fingerprint", "component_id"), "groups")
-    return prints.join(ids, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    return rooted.drop("first"), rooted.groupBy("component").agg(F.min("first").alias("first"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -155,11 +159,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates, with all its columns.
 
-    Of rows that repeat a kept doc_id one stays, the one whose text hashes
-    lowest. Rows without a doc_id all stay.
+    A repeated doc_id may stand on different texts, so rows are told apart by
+    id and text; of equal ones one stays. Rows without a doc_id all stay.
     """
-    first = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.struct("*").alias("_row"))
-    kept = rows.join(first.select(F.col("doc_id").alias("_id")), "_id", "left_semi").withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_id").orderBy("_hash"))).where("_n = 1")
+    text = F.xxhash64("text")
+    prints = stored(docs.select("doc_id", text.alias("hash"), fingerprints(F.col("text"), shingle_words).alias("fingerprint")),
+                    "simhash")
+    first = _components(prints, F.struct("doc_id", "hash"), max_bits)[1].select("first.*").toDF("_id", "_hash")
+    rows = docs.select(F.col("doc_id").alias("_id"), text.alias("_hash"), F.struct("*").alias("_row"))
+    kept = rows.join(first, ["_id", "_hash"], "left_semi").withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))).where("_n = 1")
     return kept.select("_row.*").unionByName(rows.where("_id is null").select("_row.*"))

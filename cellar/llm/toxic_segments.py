@@ -104,11 +104,12 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column, min_z: float = 4.0, m
     A word's log-odds of appearing in toxic texts have a Dirichlet prior in
     proportion to its share of all labelled texts. Words count as toxic marks
     when their log-odds lie ``min_z`` deviations above 0, and weigh what they
-    have after one deviation is taken off. Copies of a text count once.
+    have after one deviation is taken off. Copies of a text count once, with the largest of their labels.
     ``train`` is a condition on ``doc_id``. Without toxic labels every text
     scores near 0.
     """
-    texts = stored(labelled_texts(docs, labels, "toxic", train, max_rows).dropDuplicates(["text"]), "toxicity-texts")
+    texts = stored(labelled_texts(docs, labels, "toxic", train, max_rows).groupBy("text").agg(F.max("label").alias("label")),
+                   "toxicity-texts")
     counts = stored(texts.repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         _count_words, "word binary, clean_texts long, toxic_texts long, clean_words long, toxic_words long")
         .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("clean_texts", "toxic_texts", "clean_words", "toxic_words")]),
