@@ -92,21 +92,24 @@ def _counted(features: Callable[[bytes], Iterator[Iterator[bytes]]]):
     return run
 
 
-def _most_frequent(texts: DataFrame, features, limit: int) -> list[bytes]:
-    counted = texts.mapInArrow(_counted(features), "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    return [bytes(r.feature) for r in counted.where("n > 1").orderBy(F.desc("n"), "feature").limit(limit).collect()]
-
-
-def frequent_features(texts: DataFrame, run: int = 1, buckets: int = 10_000, max_words: int = 50_000,
-                      max_pairs: int = 50_000) -> Vocabulary:
-    """The most frequent words and, for runs of two, pairs of these, counted over all of ``texts``."""
-    words = _Words((w, zlib.crc32(w)) for w in _most_frequent(texts, word_lists, max_words))
+def _frequent(texts: DataFrame, features, most: int) -> list[bytes]:
+    """Features that make up at least one in ``most`` of all, so no more than that many."""
+    counted = stored(texts.mapInArrow(_counted(features), "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n")),
+                     "feature-counts")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    return [bytes(r.feature) for r in counted.where(F.col("n") * most >= total).select("feature").collect()]
+
+
+def frequent_features(texts: DataFrame, run: int = 1, buckets: int = 10_000, max_words: int = 100_000,
+                      max_pairs: int = 100_000) -> Vocabulary:
+    """Frequent words and, for runs of two, frequent pairs of these, counted over all of ``texts``."""
+    words = _Words((w, zlib.crc32(w)) for w in _frequent(texts, word_lists, max_words))
     pairs = _Pairs({}, words)
     if run == 2:
         known = frozenset(words)
         joined = lambda text: ([a + b" " + b for a, b in zip(some, some[1:]) if a in known and b in known]
                                for some in word_lists(text))
-        pairs.update((tuple(p.split(b" ")), zlib.crc32(p)) for p in _most_frequent(texts, joined, max_pairs))
+        pairs.update((tuple(p.split(b" ")), zlib.crc32(p)) for p in _frequent(texts, joined, max_pairs))
     return Vocabulary(words, pairs, run, buckets)
 
 
