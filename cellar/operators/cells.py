@@ -32,6 +32,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.operators.ordered import as_of_join
 from cellar.session import cache
 
 CELL = ["row_key", "family", "qualifier"]
@@ -223,6 +224,20 @@ def snapshot_as_of(cells: DataFrame, as_of: int, now: int) -> DataFrame:
     return scan(cells, now=now, time_range=(None, as_of + 1))
 
 
+def snapshots_at(history: DataFrame, instants: DataFrame) -> DataFrame:
+    """The cells of chosen rows as they read at many instants: row_key, at, family, qualifier, ts, value.
+
+    ``instants`` has ``row_key`` and ``at``; ``history`` holds visible versions
+    as :func:`versions` returns them. For each instant of a row there is one
+    row per cell that had a version by then, as :func:`snapshot_as_of` gives
+    for a single instant.
+    """
+    began = history.groupBy(*CELL).agg(F.min("ts").alias("_began"))
+    asked = instants.select("row_key", "at").join(began, "row_key").where("_began <= at").drop("_began")
+    found = as_of_join(asked, history.select(*CELL, "ts", "value"), CELL, "at", "ts")
+    return found.select("row_key", "at", "family", "qualifier", "found.ts", "found.value")
+
+
 def get_row(cells: DataFrame, row_key: str, now: int) -> DataFrame:
     """One whole row: newest visible value of each of its columns."""
     return scan(cells, now=now, row_key=row_key).drop("row_key")

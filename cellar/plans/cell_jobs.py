@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.text import parse_int64
 from cellar.operators import cells as C
-from cellar.session import read_table, scratch_dir
+from cellar.session import materialize, read_table, scratch_dir
 from cellar.sources.cell_table import CellTable, add_markers, append_mutations as _append
 
 NOW = 1794182400000000  # 2026-11-10 00:00 UTC, epoch microseconds
@@ -38,6 +38,15 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int = 179388000000
     return C.snapshot_as_of(cell_log(spark, data_dir), as_of, NOW)
 
 
+def stats_at_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every change of a row's ``info`` cells, its ``stat`` cells as they read at that moment."""
+    history = materialize(C.versions(C.visible_puts(
+        cell_log(spark, data_dir).where(F.col("family").isin("info", "stat")), NOW)).drop("version"))
+    changes = history.where("family = 'info'").select("row_key", F.col("ts").alias("at")).distinct()
+    found = C.snapshots_at(history.where("family = 'stat'"), changes)
+    return found.select("row_key", F.col("at").alias("changed"), "qualifier", "ts", "value")
+
+
 def get_row(spark: SparkSession, data_dir: str, row_key: str = HOT_ROW) -> DataFrame:
     """One whole row by key (by default the busiest row of the log)."""
     return C.get_row(cell_log(spark, data_dir), row_key, NOW)
@@ -348,3 +357,11 @@ SELECT row_key, family, qualifier, CASE WHEN NOT had THEN 'added' WHEN NOT has T
        old_value, new_value
 FROM g WHERE had <> has OR old_value IS DISTINCT FROM new_value
 """
+
+STATS_AT_PROFILE_CHANGES_SQL = f"""
+WITH v AS ({visible_versions_sql()}),
+c AS (SELECT DISTINCT row_key, ts AS changed FROM v WHERE family = 'info')
+SELECT c.row_key, c.changed, v.qualifier, v.ts, v.value
+FROM c JOIN v ON v.row_key = c.row_key AND v.family = 'stat' AND v.ts <= c.changed
+QUALIFY row_number() OVER (PARTITION BY c.row_key, c.changed, v.qualifier ORDER BY v.ts DESC) = 1
+"""
