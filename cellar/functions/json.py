@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 # JSON text that opens an object, after optional JSON white space.
 OBJECT_START = r"\A[ \t\n\r]*\{"
@@ -76,3 +80,71 @@ def is_json_object_text(body: Column) -> Column:
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
     return (body.rlike(OBJECT_START) & (F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(END_MARK)))
             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+
+
+def _once(pairs: list[tuple[str, object]]) -> dict:
+    if len(found := dict(pairs)) < len(pairs):
+        raise ValueError("a name occurs twice")
+    return found
+
+
+def _no_json(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON")
+
+
+_BLANK = " \t\n\r"
+
+
+def _fields_as_written(body: str | None, decoder: json.JSONDecoder) -> list[tuple[str, str]] | None:
+    """Name and text of each field of a JSON object, None for any other text."""
+    try:
+        if not body or not isinstance(decoder.decode(body), dict):
+            return None
+        fields, at = [], body.index("{") + 1
+        while (rest := body[at:].lstrip(_BLANK + ","))[0] != "}":
+            at = len(body) - len(rest)
+            name, at = decoder.raw_decode(body, at)
+            at = len(body) - len(body[at:].lstrip(_BLANK + ":"))
+            _, end = decoder.raw_decode(body, at)
+            fields.append((name, body[at:end]))
+            at = end
+        return fields
+    except (ValueError, RecursionError):
+        return None
+
+
+def fields_as_written(body: Column) -> Column:
+    """Fields of a JSON object with their values' own text, as ``map<string, string>``.
+
+    Parsing loses how a number was written, such as ``1.50``. NULL for text
+    that is no JSON object, or that repeats a name within one object.
+    """
+    @F.arrow_udf("map<string, string>")
+    def split(bodies: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(object_pairs_hook=_once, parse_int=str, parse_float=str, parse_constant=_no_json)
+        return pa.array([_fields_as_written(b, decoder) for b in bodies.to_pylist()], pa.map_(pa.string(), pa.string()))
+    return split(body)
+
+
+def fits(v: Column, kind: DataType) -> Column:
+    """Whether a whole VARIANT value has a type made of strings, 64-bit integers, structs and arrays.
+
+    An object may lack fields of the struct but have no others; a JSON null
+    fits nothing.
+    """
+    shape = F.schema_of_variant(v)
+    if isinstance(kind, StringType):
+        return shape == "STRING"
+    if isinstance(kind, LongType):
+        return shape == "BIGINT"
+    if isinstance(kind, ArrayType):
+        return shape.startswith("ARRAY") & F.coalesce(F.forall(elements_of(v), lambda e: fits(e, kind.elementType)), F.lit(False))
+    if isinstance(kind, StructType):
+        def known(name: Column, value: Column) -> Column:
+            allowed = F.lit(False)
+            for field in kind.fields:
+                allowed = allowed | ((name == field.name) & fits(value, field.dataType))
+            return allowed
+        return shape.startswith("OBJECT") & F.coalesce(
+            F.forall(F.map_entries(fields_of(v)), lambda f: known(f["key"], f["value"])), F.lit(False))
+    raise TypeError(f"no JSON type for {kind.simpleString()}")

@@ -14,6 +14,7 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellar.functions import json as J
 from cellar.operators.keyed import Split
@@ -238,3 +239,29 @@ def type_drift(versions: DataFrame) -> DataFrame:
     fields = pairs.select("doc_id", "updated", "_before", F.explode("_types").alias("path", "new_types"))
     return (fields.withColumn("old_types", F.try_element_at("_before", F.col("path")))
             .filter(F.col("old_types") != F.col("new_types")).select("doc_id", "updated", "path", "old_types", "new_types"))
+
+
+def type_documents(docs: DataFrame, schema: StructType, body: str = "body", rest: str = "rest") -> Split:
+    """Turn JSON objects into typed columns and ``rest``, a JSON object of all that does not fit.
+
+    A top-level field moves into the column of its name if its whole value has
+    the column's type (see :func:`cellar.functions.json.fits`). Otherwise the
+    column is NULL and the field stays in ``rest`` as it was written, so both
+    together give the document back. Bodies that are no JSON object or repeat
+    a name are rejected.
+    """
+    split = docs.withColumn("_fields", J.fields_as_written(F.col(body)))
+    good = split.where(F.col("_fields").isNotNull()).withColumn(
+        "_values", F.transform_values("_fields", lambda name, text: F.try_parse_json(text)))
+    value = lambda field: F.try_element_at("_values", F.lit(field.name))
+    typed = good.select("*", *[F.when(J.fits(value(f), f.dataType), F.try_variant_get(value(f), "$", f.dataType.simpleString()))
+                               .alias(f"_{f.name}") for f in schema.fields])
+    taken = F.array_compact(F.array(F.lit(None).cast("string"), *[
+        F.when(F.col(f"_{f.name}").isNotNull(), F.lit(f.name)) for f in schema.fields]))
+    name_of = lambda entry: F.substring(F.to_json(F.array(entry["key"])), 2, 1 << 30)
+    left = F.transform(F.filter(F.map_entries("_fields"), lambda e: ~F.array_contains(taken, e["key"])),
+                       lambda e: F.concat(F.regexp_replace(name_of(e), r"\]\z", ":"), e["value"]))
+    others = [c for c in docs.columns if c != body]
+    return Split(good=typed.select(*others, *[F.col(f"_{f.name}").alias(f.name) for f in schema.fields],
+                                   F.concat(F.lit("{"), F.array_join(left, ","), F.lit("}")).alias(rest)),
+                 rejected=split.where(F.col("_fields").isNull()).drop("_fields").withColumn("reason", F.lit("invalid_json")))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from cellar.functions import json as J
 from cellar.operators import documents as D
 from cellar.session import read_table, scratch_dir
-from cellar.sources.documents import load_json_collection
+from cellar.sources.documents import load_json_collection, newest_versions
 
 
 def collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,21 @@ def load_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/collection").select("doc_id", "updated", "doc")
 
 
+STUDENT = (StructType().add("no", LongType()).add("name", StringType()).add("sex", StringType()).add("age", LongType())
+           .add("year", LongType()).add("dept", StructType().add("name", StringType()).add("code", LongType()))
+           .add("courses", ArrayType(StructType().add("name", StringType()).add("score", LongType()).add("term", StringType()))))
+
+
+def type_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every document as typed columns, with all that does not fit in ``rest``."""
+    out = scratch_dir(spark, "type_documents")
+    newest = newest_versions(read_table(spark, data_dir, "student_docs"), "doc_id", "updated", "body").drop("updated")
+    split = D.type_documents(newest, STUDENT)
+    split.rejected.write.parquet(f"{out}/rejected")
+    split.good.write.parquet(f"{out}/typed")
+    return spark.read.parquet(f"{out}/typed")
+
+
 def find_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students of department ``cs`` (an object ``dept`` with string name) with name and year."""
     doc = F.col("doc")
