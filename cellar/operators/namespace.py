@@ -7,7 +7,6 @@ data nodes' replica reports. Every job is a join or aggregation on them.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,9 +103,9 @@ def apply_change_log(snapshot: DataFrame, edits: DataFrame, default_replication:
     lifecycle = e.filter(F.col("txid") == F.col("_L")).select(
         "inode_id", F.col("op").alias("_life_op"), F.col("path").alias("_c_path"),
         F.col("length").alias("_c_length"), F.col("op_time").alias("_c_time"))
-    s = (base.join(lifecycle, "inode_id", "full").join(seg, "inode_id", "left"))
+    s = (base.withColumn("_known", F.lit(True)).join(lifecycle, "inode_id", "full").join(seg, "inode_id", "left"))
     created = F.col("_life_op") == "create"
-    alive = created | (F.col("_life_op").isNull() & F.col("path").isNotNull())
+    alive = created | (F.col("_life_op").isNull() & F.col("_known").isNotNull())
     b_path = F.when(created, F.col("_c_path")).otherwise(F.col("path"))
     b_len = F.when(created, F.col("_c_length")).otherwise(F.col("length"))
     b_repl = F.when(created, F.lit(default_replication).cast("smallint")).otherwise(F.col("replication"))
@@ -243,9 +242,10 @@ def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame) -> DataFra
     """Every descendant of the given roots by parent links, with its depth below the root.
 
     An entry is a child of the directory that its ``parent`` names, wherever
-    its own path lies. One join per level finds the next entries and ends when
-    a level is empty; each level is written out, so plans stay short. Roots
-    that are no directories of the inventory have no tree.
+    its own path lies. Links between directories double in length with each
+    round, so a tree of 31 levels takes 6 rounds; each round is written out,
+    so plans stay short. Roots that are no directories of the inventory have
+    no tree.
     """
     spark = inventory.sparkSession
     fields = ["path", "is_dir", "length", "permission", "owner", "grp"]
@@ -253,17 +253,21 @@ def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame) -> DataFra
         root_df = roots.select(F.col(roots.columns[0]).alias("root")).dropna().distinct()
     else:
         root_df = spark.createDataFrame([(r,) for r in sorted({_normalise_root(r) for r in roots if r})], "root string")
-    entries = inventory.filter(F.col("parent").isNotNull()).select("parent", *fields)
-    dirs = inventory.filter("is_dir").select(F.col("path").alias("root")).distinct()
-    above = root_df.join(dirs, "root").select("root", F.col("root").alias("parent"))
-    out = None
-    for depth in itertools.count(1):
-        level = materialize(above.join(entries, "parent").filter(F.col("path") != F.col("root"))
-                            .select("root", "path", F.lit(depth).alias("depth"), *fields[1:]))
-        if out is not None and level.isEmpty():
-            return out
-        out = level if out is None else out.unionByName(level)
-        above = level.filter("is_dir").select("root", F.col("path").alias("parent"))
+    dirs = inventory.filter("is_dir").select("path", "parent")
+    links = materialize(dirs.filter("parent != path").select(F.col("parent").alias("above"), F.col("path").alias("below")).distinct())
+    reached = materialize(root_df.join(dirs.select(F.col("path").alias("root")).distinct(), "root").select(
+        "root", F.col("root").alias("dir"), F.lit(0).alias("depth")))
+    length, most = 1, links.count()
+    while length <= most:
+        further = materialize(reached.join(links, F.col("dir") == F.col("above")).select(
+            "root", F.col("below").alias("dir"), (F.col("depth") + length).alias("depth")))
+        if further.isEmpty():
+            break
+        reached, length = reached.unionByName(further), 2 * length
+        after = links.select(F.col("above").alias("below"), F.col("below").alias("end"))
+        links = materialize(links.join(after, "below").select("above", F.col("end").alias("below")))
+    return (reached.join(inventory.select("parent", *fields), F.col("dir") == F.col("parent")).filter("path != root")
+            .select("root", "path", (F.col("depth") + 1).alias("depth"), *fields[1:]))
 
 
 def rack_storage_balance(reports: DataFrame) -> DataFrame:

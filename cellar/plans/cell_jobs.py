@@ -188,11 +188,11 @@ def delete_families(spark: SparkSession, data_dir: str, ts: int = 17939232000000
 def compact_cell_history(spark: SparkSession, data_dir: str, max_versions: int = 2,
                          ttl_seconds: int = 259200) -> DataFrame:
     """Reduce the log to surviving puts and write it clustered to a new table."""
-    from cellar.sources.layout import write_sorted_table
+    from cellar.sources.layout import read_sorted_table, write_sorted_table
     out = scratch_dir(spark, "compact_cell_history")
     kept = C.compact_history(cell_log(spark, data_dir), max_versions, ttl_seconds, NOW)
     write_sorted_table(kept, out, n_files=16)
-    return spark.read.schema(kept.schema).parquet(out).select("row_key", "family", "qualifier", "ts", "seq", "value")
+    return read_sorted_table(spark, out, kept.schema).select("row_key", "family", "qualifier", "ts", "seq", "value")
 
 
 def export_cell_changes(spark: SparkSession, data_dir: str, t1: int = 1794009600000000,

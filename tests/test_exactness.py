@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions import json as J
 from cellar.operators import attempts, cells
-from cellar.sources.layout import write_sorted_table
+from cellar.sources.layout import read_sorted_table, write_sorted_table
 from cellar.sources.text import read_kv_text, write_kv_text
 
 CELLS = "row_key string, family string, qualifier string, ts long, seq long, op string, value string"
@@ -37,7 +37,7 @@ def test_text_read_back_in_key_order(spark, tmp_dir):
 def test_family_names_of_digits_stay_text(spark, tmp_dir):
     df = spark.createDataFrame([("r", "01", "q", 1, 1, "put", "v")], CELLS)
     write_sorted_table(df, tmp_dir + "/cells")
-    assert spark.read.schema(df.schema).parquet(tmp_dir + "/cells").first().family == "01"
+    assert read_sorted_table(spark, tmp_dir + "/cells", df.schema).first().family == "01"
 
 
 def test_markers_hide_cells_without_a_qualifier(spark):

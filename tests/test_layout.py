@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cellar.operators import approx, ranges
-from cellar.sources.layout import compact_files, dataset_bytes, write_sorted_table
+from cellar.sources.layout import compact_files, dataset_bytes, read_sorted_table, write_sorted_table
 
 SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, value string"
 
@@ -60,9 +60,11 @@ def test_sorted_write_clusters_keys(spark, tmp_dir):
     cells = spark.createDataFrame(rows, SCHEMA)
     out = tmp_dir + "/sorted"
     write_sorted_table(cells, out, n_files=4)
-    back = spark.read.parquet(out).select("row_key", "family", "qualifier", "ts", "seq", "op", "value")
+    back = read_sorted_table(spark, out, cells.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
-    for fam_dir in glob.glob(out + "/family=*"):
+    folders = glob.glob(out + "/in_family=*")
+    assert len(folders) == cells.select("family").distinct().count()
+    for fam_dir in folders:
         spans = []
         for f in glob.glob(fam_dir + "/*.parquet"):
             keys = pd.read_parquet(f)["row_key"].tolist()
@@ -72,6 +74,37 @@ def test_sorted_write_clusters_keys(spark, tmp_dir):
         assert all(a[1].encode() < b[0].encode() for a, b in zip(spans, spans[1:]))
 
 
+def rows_scanned(df):
+    """Rows that the file scan of a collected query gave out."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    while plan.children().size():
+        plan = plan.children().head()
+    plan = plan.executedPlan() if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else plan
+    return plan.metrics().get("numOutputRows").get().value()
+
+
+def test_sorted_table_keeps_odd_families_and_skips_absent_keys(spark, tmp_dir):
+    schema = "row_key string, family string, seq long"
+    odd = spark.createDataFrame([(f"k{i:05d}", f, i) for i in range(0, 4000, 2) for f in ("", "a/b", "01")] + [("n", None, 1)], schema)
+    write_sorted_table(odd, tmp_dir + "/sorted", n_files=1)
+    back = read_sorted_table(spark, tmp_dir + "/sorted", odd.schema)
+    assert back.exceptAll(odd).isEmpty() and odd.exceptAll(back).isEmpty()
+    one = read_sorted_table(spark, tmp_dir + "/sorted", odd.schema, ["", "01"])
+    assert {r.family for r in one.select("family").distinct().collect()} == {"", "01"}
+
+
+def test_lookups_of_absent_keys_read_nothing(spark, tmp_dir):
+    # Too many long keys for a dictionary, which would skip absent keys too.
+    cells = spark.range(60_000).select(F.format_string("k%040d", F.col("id") * 2).alias("row_key"), F.lit("f").alias("family"))
+    write_sorted_table(cells, tmp_dir + "/sorted", n_files=1)
+    cells.repartitionByRange(1, "row_key").sortWithinPartitions("row_key").write.parquet(tmp_dir + "/plain")
+    key = lambda i: F.col("row_key") == f"k{i:040d}"
+    filtered = read_sorted_table(spark, tmp_dir + "/sorted", cells.schema)
+    assert rows_scanned(filtered.where(key(60_000))) > 0 and rows_scanned(filtered.where(key(60_001))) == 0
+    assert rows_scanned(spark.read.parquet(tmp_dir + "/plain").where(key(60_001))) > 0
+
+
 def test_compaction_keeps_rows(spark, tmp_dir):
     df = spark.createDataFrame([(f"/f{i % 3}", i, f"line {i}\r") for i in range(3000)] * 2,
                                "src_file string, line_no long, line string")

@@ -177,6 +177,15 @@ def test_list_tree_follows_a_parent_outside_the_path(spark):
     assert {("/x/y", 1), ("/x/y/k", 2)} <= got
 
 
+def test_list_tree_of_a_deep_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    keep = N.materialize
+    monkeypatch.setattr(N, "materialize", lambda df: rounds.append(1) or keep(df))
+    chain = [entry(i, "/d" * i or "/", ("/d" * (i - 1) or "/") if i else None, True) for i in range(32)]
+    got = {r["path"]: r["depth"] for r in N.list_tree(spark.createDataFrame(chain, INVENTORY), ["/"]).collect()}
+    assert got == {"/d" * i: i for i in range(1, 32)} and len(rounds) <= 2 + 2 * 6
+
+
 def test_rename_without_a_target_leaves_no_path(spark):
     log = spark.createDataFrame([(1, 4, "rename", None, "/a/new", None, None, T0), (2, 4, "rename", None, None, None, None, T0)], EDITS)
     got = {r["inode_id"]: r["path"] for r in N.apply_change_log(spark.createDataFrame(TREE, INVENTORY), log).collect()}
