@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.session import materialize
+from cellar.session import stored
 
 INODE_COLUMNS = ["inode_id", "path", "is_dir", "length", "replication", "mtime"]
 
@@ -254,18 +254,18 @@ def list_tree(inventory: DataFrame, roots: Sequence[str] | DataFrame) -> DataFra
     else:
         root_df = spark.createDataFrame([(r,) for r in sorted({_normalise_root(r) for r in roots if r})], "root string")
     dirs = inventory.filter("is_dir").select("path", "parent")
-    links = materialize(dirs.filter("parent != path").select(F.col("parent").alias("above"), F.col("path").alias("below")).distinct())
-    reached = materialize(root_df.join(dirs.select(F.col("path").alias("root")).distinct(), "root").select(
-        "root", F.col("root").alias("dir"), F.lit(0).alias("depth")))
+    links = stored(dirs.filter("parent != path").select(F.col("parent").alias("above"), F.col("path").alias("below")).distinct(), "links")
+    reached = stored(root_df.join(dirs.select(F.col("path").alias("root")).distinct(), "root").select(
+        "root", F.col("root").alias("dir"), F.lit(0).alias("depth")), "tree")
     length, most = 1, links.count()
     while length <= most:
-        further = materialize(reached.join(links, F.col("dir") == F.col("above")).select(
-            "root", F.col("below").alias("dir"), (F.col("depth") + length).alias("depth")))
+        further = stored(reached.join(links, F.col("dir") == F.col("above")).select(
+            "root", F.col("below").alias("dir"), (F.col("depth") + length).alias("depth")), "tree")
         if further.isEmpty():
             break
         reached, length = reached.unionByName(further), 2 * length
         after = links.select(F.col("above").alias("below"), F.col("below").alias("end"))
-        links = materialize(links.join(after, "below").select("above", F.col("end").alias("below")))
+        links = stored(links.join(after, "below").select("above", F.col("end").alias("below")), "links")
     return (reached.join(inventory.select("parent", *fields), F.col("dir") == F.col("parent")).filter("path != root")
             .select("root", "path", (F.col("depth") + 1).alias("depth"), *fields[1:]))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.session import materialize
+from cellar.session import stored
 
 
 def _same(a: str, b: str, columns: Sequence[str]) -> Column:
@@ -24,10 +24,10 @@ def carry_forward(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     Rows are range partitioned by group and order, so a group of any size
     spreads over tasks. A window fills each part; what a part begins with comes
     from the last value of the parts before it, one row per part. The
-    partitioned rows are checkpointed, since both steps must see the same parts.
+    partitioned rows are stored, since both steps must see the same parts.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = materialize(rows.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id()))
+    parts = stored(rows.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id()), "in-order")
     so_far = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     filled = parts.withColumn("_here", F.last(value, ignorenulls=True).over(so_far))
     key = F.struct(F.lit(0).alias("_"), *group)

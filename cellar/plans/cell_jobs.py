@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.text import parse_int64
 from cellar.operators import cells as C
-from cellar.session import materialize, read_table, scratch_dir
+from cellar.session import read_table, scratch_dir, stored
 from cellar.sources.cell_table import CellTable, add_markers, append_mutations as _append
 
 NOW = 1794182400000000  # 2026-11-10 00:00 UTC, epoch microseconds
@@ -40,8 +40,8 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int = 179388000000
 
 def stats_at_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every change of a row's ``info`` cells, its ``stat`` cells as they read at that moment."""
-    history = materialize(C.versions(C.visible_puts(
-        cell_log(spark, data_dir).where(F.col("family").isin("info", "stat")), NOW)).drop("version"))
+    history = stored(C.versions(C.visible_puts(
+        cell_log(spark, data_dir).where(F.col("family").isin("info", "stat")), NOW)).drop("version"), "history")
     changes = history.where("family = 'info'").select("row_key", F.col("ts").alias("at")).distinct()
     found = C.snapshots_at(history.where("family = 'stat'"), changes)
     return found.select("row_key", F.col("at").alias("changed"), "qualifier", "ts", "value")

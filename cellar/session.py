@@ -85,6 +85,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table below the shared root and read it back.
+
+    Cuts the lineage like :func:`materialize`, but computes the rows once, and
+    Spark then knows their size: it broadcasts them in joins while they are small.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cache(df: DataFrame) -> DataFrame:
     """Keep ``df`` for reuse within one job; lost blocks are recomputed."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

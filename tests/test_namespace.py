@@ -179,8 +179,8 @@ def test_list_tree_follows_a_parent_outside_the_path(spark):
 
 def test_list_tree_of_a_deep_chain_takes_few_rounds(spark, monkeypatch):
     rounds = []
-    keep = N.materialize
-    monkeypatch.setattr(N, "materialize", lambda df: rounds.append(1) or keep(df))
+    keep = N.stored
+    monkeypatch.setattr(N, "stored", lambda df, name: rounds.append(1) or keep(df, name))
     chain = [entry(i, "/d" * i or "/", ("/d" * (i - 1) or "/") if i else None, True) for i in range(32)]
     got = {r["path"]: r["depth"] for r in N.list_tree(spark.createDataFrame(chain, INVENTORY), ["/"]).collect()}
     assert got == {"/d" * i: i for i in range(1, 32)} and len(rounds) <= 2 + 2 * 6
