@@ -56,6 +56,25 @@ def directory_usage(inventory: DataFrame) -> DataFrame:
         F.coalesce((F.col("ds_quota") >= 0) & (F.col("raw_bytes") > F.col("ds_quota")), F.lit(False)).alias("ds_over"))
 
 
+def subtree_file_sizes(inventory: DataFrame, k: int = 1000) -> DataFrame:
+    """Number of files below every directory at any depth, and their median and 99th percentile length.
+
+    Lengths go into one sketch per containing directory, and the directories'
+    sketches merge up the tree, so each file is read once however deep it
+    lies. The quantiles are lengths of actual files, within one percent of the
+    rank asked for; small directories are exact. Directories without files
+    have no row.
+    """
+    folder = F.regexp_extract("path", r"\A((?s:.*))/", 1)
+    own = inventory.filter(~F.col("is_dir") & F.col("path").startswith("/")).groupBy(folder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.kll_sketch_agg_bigint("length", F.lit(k)).alias("sizes"))
+    above = own.select(F.explode(ancestor_dirs(F.concat("folder", F.lit("/.")))).alias("path"), "files", "sizes")
+    merged = above.groupBy("path").agg(F.sum("files").alias("files"), F.kll_merge_agg_bigint("sizes", F.lit(k)).alias("sizes"))
+    at = lambda share: F.kll_sketch_get_quantile_bigint("sizes", F.lit(share))
+    return inventory.filter("is_dir").select("inode_id", "path").join(merged, "path").select(
+        "inode_id", "path", "files", at(0.5).alias("median"), at(0.99).alias("p99"))
+
+
 def small_file_report(inventory: DataFrame) -> DataFrame:
     """Per parent directory: files, files under one block, blocks, bytes, small share."""
     files = inventory.filter(~F.col("is_dir"))

@@ -14,6 +14,11 @@ def directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.directory_usage(read_table(spark, data_dir, "fs_inventory"))
 
 
+def subtree_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99th percentile of the file sizes below every directory."""
+    return N.subtree_file_sizes(read_table(spark, data_dir, "fs_inventory"))
+
+
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small-file build-up per directory."""
     return N.small_file_report(read_table(spark, data_dir, "fs_inventory"))

@@ -8,7 +8,9 @@ byte for byte: no trimming, case folding or Unicode normalisation.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -312,3 +314,73 @@ def user_reduce_click_means(spark: SparkSession, data_dir: str) -> DataFrame:
         lines, click_pairs, truncated_mean,
         pair_schema="key string, value int", out_schema="key string, mean long",
         input_col="line")
+
+
+class FavouriteFields:
+    """User-written map code: one favourite line to its buyer, goods and time, or to the reason it is invalid."""
+
+    def eval(self, line: str) -> Iterator[tuple]:
+        fields = line.removesuffix("\r").split("\t")
+        if len(fields) < 3 or not fields[0] or not fields[1]:
+            yield None, None, None, "missing field"
+        elif not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", fields[2]):
+            yield None, None, None, "bad time"
+        else:
+            try:
+                yield fields[0], fields[1], dt.datetime.fromisoformat(fields[2] + "+00:00"), None
+            except ValueError:
+                yield None, None, None, "no such time"
+
+
+class Visits:
+    """User-written reduce code: a buyer's favourites in time order to visits, holding one visit at a time."""
+
+    def __init__(self):
+        self.visit = None
+
+    def eval(self, row) -> Iterator[tuple]:
+        if self.visit and row["saved"] - self.visit[2] < dt.timedelta(hours=6):
+            buyer, start, _, saves, first, _ = self.visit
+            self.visit = (buyer, start, row["saved"], saves + 1, first, row["goods"])
+            return
+        if self.visit:
+            yield self.visit
+        self.visit = (row["buyer"], row["saved"], row["saved"], 1, row["goods"], row["goods"])
+
+    def terminate(self) -> Iterator[tuple]:
+        if self.visit:
+            yield self.visit
+
+
+def buyer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's favourites in visits: series of saves less than 6 hours apart.
+
+    The map and reduce code above runs as table functions of one SQL
+    statement. Invalid lines are set aside with their reason.
+    """
+    out = scratch_dir(spark, "buyer_visits")
+    spark.udtf.register("favourite_fields", F.udtf(
+        FavouriteFields, returnType="buyer string, goods string, saved timestamp, reason string"))
+    spark.udtf.register("visits", F.udtf(
+        Visits, returnType="buyer string, visit_start timestamp, visit_end timestamp, saves bigint, first_goods string, last_goods string"))
+    lines = read_table(spark, data_dir, "text_lines").where(F.col("src_file").startswith(FAVOURITES)).dropDuplicates(["src_file", "line_no"])
+    spark.sql("SELECT line, reason FROM {lines}, LATERAL favourite_fields(line) WHERE reason IS NOT NULL",
+              lines=lines).write.parquet(f"{out}/rejected")
+    return spark.sql("""
+        SELECT v.* FROM visits(TABLE(SELECT buyer, goods, saved FROM {lines}, LATERAL favourite_fields(line) WHERE reason IS NULL)
+                               PARTITION BY buyer ORDER BY (saved, goods)) v""", lines=lines)
+
+
+BUYER_VISITS_SQL = r"""
+WITH l AS (SELECT DISTINCT src_file, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+           FROM text_lines WHERE starts_with(src_file, '/in/buyer_favorite/')),
+v AS (SELECT f[1] AS buyer, f[2] AS goods, timezone('UTC', try_strptime(f[3], '%Y-%m-%d %H:%M:%S')) AS t FROM l
+      WHERE len(f) >= 3 AND f[1] <> '' AND f[2] <> ''
+        AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER w < INTERVAL 6 HOUR THEN 0 ELSE 1 END AS new FROM v WHERE t IS NOT NULL
+      WINDOW w AS (PARTITION BY buyer ORDER BY t, goods)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY buyer ORDER BY t, goods ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT buyer, min(t) AS visit_start, max(t) AS visit_end, count(*) AS saves,
+       arg_min(goods, (t, goods)) AS first_goods, arg_max(goods, (t, goods)) AS last_goods
+FROM n GROUP BY buyer, visit
+"""

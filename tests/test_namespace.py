@@ -1,5 +1,6 @@
 """Namespace, checksum and replica jobs against small hand-built tables and Python models."""
 
+import random
 import datetime as dt
 import zlib
 
@@ -190,3 +191,19 @@ def test_rename_without_a_target_leaves_no_path(spark):
     log = spark.createDataFrame([(1, 4, "rename", None, "/a/new", None, None, T0), (2, 4, "rename", None, None, None, None, T0)], EDITS)
     got = {r["inode_id"]: r["path"] for r in N.apply_change_log(spark.createDataFrame(TREE, INVENTORY), log).collect()}
     assert got[4] is None and got[5] == "/a/g"
+
+
+def test_subtree_sizes_stay_within_one_percent_of_the_rank(spark):
+    rng = random.Random(7)
+    sizes = {f"/big/d{i % 40}/f{i}": rng.choice([0, i, i * i]) for i in range(20_000)} | {"/small/.x": 3, "/small/_y": 9, "/small/z/w": 5, "/top": 1}
+    dirs = ["/", "/big", "/small", "/small/z", "/empty", "/bi", *(f"/big/d{i}" for i in range(40))]
+    rows = [(i, p, True, 0) for i, p in enumerate(dirs)] + [(100 + i, p, False, n) for i, (p, n) in enumerate(sizes.items())]
+    table = spark.createDataFrame(rows, "inode_id long, path string, is_dir boolean, length long").repartition(6)
+    got = {r.path: r for r in N.subtree_file_sizes(table).collect()}
+    assert set(got) == set(dirs) - {"/empty", "/bi"}
+    for path, row in got.items():
+        below = [n for p, n in sizes.items() if p.startswith(path.rstrip("/") + "/")]
+        assert row.files == len(below) and row["median"] <= row.p99
+        for q, value in ((0.5, row["median"]), (0.99, row.p99)):
+            assert value in below
+            assert sum(n < value for n in below) / len(below) <= q + 0.01 and sum(n <= value for n in below) / len(below) >= q - 0.01
