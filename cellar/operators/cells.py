@@ -414,3 +414,36 @@ def changes_between(cells: DataFrame, t1: int, t2: int) -> DataFrame:
               .otherwise(F.lit("changed")))
     return cell.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
         *CELL, change.alias("change"), F.col("_old.value").alias("old_value"), F.col("_new.value").alias("new_value"))
+
+
+def merge_replicas(replicas: Sequence[DataFrame]) -> DataFrame:
+    """Every mutation that any replica of a log holds, once, with ``held_by``, a bit for each replica that has it."""
+    tagged = [r.select(F.struct(*CELL_COLUMNS).alias("_row"), F.lit(1 << i).cast("bigint").alias("_bit")) for i, r in enumerate(replicas)]
+    together = tagged[0]
+    for more in tagged[1:]:
+        together = together.unionByName(more)
+    return (together.groupBy(F.col("_row.seq").alias("_seq")).agg(F.any_value("_row").alias("_row"), F.bit_or("_bit").alias("held_by"))
+            .select("_row.*", "held_by"))
+
+
+def replica_differences(merged: DataFrame, n: int, now: int) -> DataFrame:
+    """Cells that one of ``n`` replicas reads otherwise than all of them together.
+
+    ``merged`` comes from :func:`merge_replicas`. The replicas and the whole
+    are read in one pass, told apart by a number before the row key.
+    """
+    whole = F.lit(n)
+    holders = F.array_append(F.filter(F.sequence(F.lit(0), F.lit(n - 1)),
+                                      lambda i: F.expr("held_by").bitwiseAND(F.pow(F.lit(2), i).cast("bigint")) != 0), whole)
+    each = merged.withColumn("_r", F.explode(holders)).withColumn("row_key", F.concat(F.col("_r").cast("string"), F.lit(":"), "row_key"))
+    read = latest(visible_puts(each.select(*CELL_COLUMNS), now)).withColumn("replica", F.substring_index("row_key", ":", 1).cast("int"))
+    state = F.struct("ts", "value")
+    sides = read.select(
+        F.explode(F.when(F.col("replica") == n, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array("replica"))).alias("replica"),
+        F.expr("substring(row_key, instr(row_key, ':') + 1)").alias("row_key"), "family", "qualifier",
+        F.when(F.col("replica") < n, state).alias("_old"), F.when(F.col("replica") == n, state).alias("_new"))
+    cell = sides.groupBy("replica", *CELL).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    kind = (F.when(F.col("_old").isNull(), F.lit("missing")).when(F.col("_new").isNull(), F.lit("extra")).otherwise(F.lit("stale")))
+    return cell.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        "replica", *CELL, kind.alias("state"), F.col("_old.ts").alias("old_ts"), F.col("_old.value").alias("old_value"),
+        F.col("_new.ts").alias("ts"), F.col("_new.value").alias("value"))

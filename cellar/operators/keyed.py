@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.text import (
@@ -133,3 +133,26 @@ def check_reject_budget(total: DataFrame, rejected_flag: str, max_bad_ratio: flo
         raise RejectBudgetExceeded(
             f"{bad} of {n} rows rejected, above the budget of {max_bad_ratio:.2%}")
     return n, bad
+
+
+def related_items(pairs: DataFrame, owner: str, item: str, n: int = 10, min_common: int = 2) -> DataFrame:
+    """For each item the ``n`` others whose owners overlap most: item, place, related, common, similarity.
+
+    ``similarity`` is the share of owners of either item that own both.
+    Repeated pairs count once. Items with fewer than ``min_common`` owners and
+    owners of a single item cannot add a row and go first; pairs of items are
+    summed within each task before they are shuffled. An owner of very many
+    items costs the square of their number.
+    """
+    owned = pairs.select(F.col(owner).alias("_o"), F.col(item).alias("_i")).dropna().distinct()
+    sizes = owned.groupBy("_i").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_common)
+    kept = owned.join(sizes, "_i")
+    one, other = (kept.select("_o", F.col("_i").alias(i), F.col("_n").alias(n_i)) for i, n_i in (("_a", "_na"), ("_b", "_nb")))
+    common = one.join(other, "_o").where("_a < _b").groupBy("_a", "_b", "_na", "_nb").agg(
+        F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common)
+    both = common.withColumn("_pair", F.explode(F.array(F.struct(F.col("_a").alias("item"), F.col("_b").alias("related")),
+                                                        F.struct(F.col("_b").alias("item"), F.col("_a").alias("related")))))
+    ranked = both.select("_pair.*", "common", (F.col("common") / (F.col("_na") + F.col("_nb") - F.col("common"))).alias("similarity"))
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), "related")
+    return ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select(
+        F.col("item").alias(item), "place", "related", "common", "similarity")

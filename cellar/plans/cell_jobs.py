@@ -358,6 +358,20 @@ SELECT row_key, family, qualifier, CASE WHEN NOT had THEN 'added' WHEN NOT has T
 FROM g WHERE had <> has OR old_value IS DISTINCT FROM new_value
 """
 
+def repair_stale_replicas(spark: SparkSession, replica_paths: list[str], out: str) -> DataFrame:
+    """Give each replica of the log what only others hold, and report every cell that it read wrongly before.
+
+    The replicas are Parquet tables; the repaired ones are written to
+    ``replica=<number>`` below ``out``. Mutations are told apart by ``seq``.
+    """
+    replicas = [spark.read.parquet(path) for path in replica_paths]
+    merged = stored(C.merge_replicas(replicas), "merged-replicas")
+    for i, replica in enumerate(replicas):
+        lacking = merged.where(F.col("held_by").bitwiseAND(F.lit(1 << i).cast("bigint")) == 0)
+        replica.select(*C.CELL_COLUMNS).unionByName(lacking.select(*C.CELL_COLUMNS)).write.parquet(f"{out}/replica={i}")
+    return C.replica_differences(merged, len(replicas), NOW)
+
+
 STATS_AT_PROFILE_CHANGES_SQL = f"""
 WITH v AS ({visible_versions_sql()}),
 c AS (SELECT DISTINCT row_key, ts AS changed FROM v WHERE family = 'info')

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from cellar.functions import json as J
 from cellar.operators import documents as D
+from cellar.operators.search import search_index, write_search_index
 from cellar.session import read_table, scratch_dir
 from cellar.sources.documents import load_json_collection, newest_versions
 
@@ -50,6 +51,13 @@ def type_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/typed")
 
 
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the texts of all documents by word and store the index for lookups."""
+    out = scratch_dir(spark, "search_index")
+    write_search_index(search_index(read_table(spark, data_dir, "documents")), out)
+    return spark.read.parquet(out)
+
+
 def find_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students of department ``cs`` (an object ``dept`` with string name) with name and year."""
     doc = F.col("doc")

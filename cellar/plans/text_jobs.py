@@ -384,3 +384,24 @@ SELECT buyer, min(t) AS visit_start, max(t) AS visit_end, count(*) AS saves,
        arg_min(goods, (t, goods)) AS first_goods, arg_max(goods, (t, goods)) AS last_goods
 FROM n GROUP BY buyer, visit
 """
+
+
+def related_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each goods the ten others whose buyers overlap most with its own."""
+    fields = F.split(F.regexp_replace("line", r"\r\z", ""), "\t")
+    saved = favourite_lines(spark, data_dir).select(F.get(fields, 0).alias("buyer"), F.get(fields, 1).alias("goods"))
+    return keyed.related_items(saved.where("buyer != '' and goods != ''"), "buyer", "goods")
+
+
+RELATED_GOODS_SQL = r"""
+WITH l AS (SELECT string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM text_lines
+           WHERE starts_with(src_file, '/in/buyer_favorite/')),
+s AS (SELECT DISTINCT f[1] AS buyer, f[2] AS goods FROM l WHERE f[1] <> '' AND f[2] <> ''),
+n AS (SELECT goods, count(*) AS n FROM s GROUP BY goods),
+c AS (SELECT a.goods, b.goods AS related, count(*) AS common FROM s a JOIN s b ON a.buyer = b.buyer AND a.goods <> b.goods
+      GROUP BY ALL HAVING count(*) >= 2),
+r AS (SELECT c.*, common / (x.n + y.n - common) AS similarity FROM c JOIN n x USING (goods) JOIN n y ON y.goods = related)
+SELECT goods, CAST(row_number() OVER (PARTITION BY goods ORDER BY similarity DESC, related) AS INTEGER) AS place,
+       related, common, similarity
+FROM r QUALIFY place <= 10
+"""
