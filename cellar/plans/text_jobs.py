@@ -291,7 +291,8 @@ def click_pairs(line):
     fields = line.rstrip("\t").split("\t") if line else []
     if len(fields) < 2 or not _INT.fullmatch(fields[1]) or not fields[1].isascii():
         return ()
-    value = int(fields[1])
+    digits = fields[1].lstrip("+-").lstrip("0")[:11]  # enough to tell that a number is too large
+    value = int(digits or "0") * (-1 if fields[1].startswith("-") else 1)
     if not -2**31 <= value < 2**31:
         return ()
     return ((fields[0], value),)

@@ -146,3 +146,9 @@ def test_coded_jobs_from_text_files(spark, tmp_dir):
     assert [tuple(r) for r in text_jobs.mean_clicks(clicked, tmp_dir + "/b").collect()] == [("g1", 7), ("g10", 1), ("g2", -1)]
     assert [r.goods for r in text_jobs.distinct_goods(saved, tmp_dir + "/c").collect()] == ["g1", "g2"]
     assert spark.read.parquet(tmp_dir + "/b/rejected").count() == 1
+
+
+def test_click_mapper_takes_numbers_of_any_length():
+    clicks = text_jobs.click_pairs
+    assert clicks("g\t" + "9" * 5000) == () and clicks("g\t-" + "0" * 5000 + "7") == (("g", -7),)
+    assert clicks("g\t2147483648") == () and clicks("g\t-2147483648") == (("g", -2**31),) and clicks("g\t+0") == (("g", 0),)
