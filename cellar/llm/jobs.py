@@ -45,10 +45,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of the benchmark, and the items they come from."""
-    hits = decontaminate.benchmark_hits(F.col("text"), read_table(spark, data_dir, "benchmark"))
-    return read_table(spark, data_dir, "documents").select("doc_id", hits.alias("hits")).select(
-        "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
-        _sha256(F.array_join("hits.items", ",")).alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"))
+    hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return hits.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       _sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

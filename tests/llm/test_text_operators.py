@@ -100,16 +100,36 @@ def test_large_groups_of_close_fingerprints(spark, monkeypatch):
 def test_benchmark_passages(spark, docs):
     items = [("x", "Beta, gamma-delta! epsilon"), ("y", " ".join(f"W{i}" for i in range(500, 512))), ("z", ""), (None, "only here"), ("x", None)]
     bench = spark.createDataFrame(items, "item_id string, text string")
-    got = {r.doc_id: r.h for r in docs.select("doc_id", decontaminate.benchmark_hits(F.col("text"), bench).alias("h")).collect()}
+    got = {r.row.doc_id: r for r in decontaminate.benchmark_hits(docs, bench).collect()}
     assert (got[1].n_hit, got[1].items, got[7].n_hit, got[7].items, got[4].n_words, got[3].n_hit) == (4, ["x"], 12, ["y"], 0, 0)
     assert ROWS[0][1][got[1].passages[0].start:got[1].passages[0].end] == "beta gamma delta epsilon"
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {3, 4, 5, 6, 9, None}
 
 
-def test_benchmark_too_large_for_a_task(docs, monkeypatch):
-    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_BYTES", 10)
-    with pytest.raises(ValueError, match="parts"):
-        decontaminate.drop_contaminated(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))
+@pytest.mark.parametrize("part_words", [10**6, 90])
+def test_benchmark_of_any_size_matches_every_window(spark, monkeypatch, part_words):
+    monkeypatch.setattr(decontaminate, "PART_WORDS", part_words)
+    monkeypatch.setattr(decontaminate, "PIECE_WINDOWS", 7)
+    rng = np.random.default_rng(8)
+    say = lambda n: " ".join(rng.choice(["a", "B", "c'é", "\U0001d4d0", "7"], n))
+    items = [(f"i{i}", say(n)) for i, n in enumerate([0, 1, 2, 3, 4, 5, 30, 60, 200])] + [("i6", "a b"), (None, "a"), ("i7", None)]
+    texts = [(i, say(n)) for i, n in enumerate([0, 1, 3, 8, 40, 40, 300])] + [(7, None), (None, "B a"), (4, "zz")]
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    expected = []
+    for doc, text in texts:
+        words, hit, owners = split(text), set(), set()
+        for name, item in items:
+            target = split(item) if name else []
+            for window in {tuple(target[k:k + 4]) for k in range(max(1, len(target) - 3))} - {()}:
+                for k in range(len(words) - len(window) + 1):
+                    if tuple(words[k:k + len(window)]) == window:
+                        hit.update(range(k, k + len(window)))
+                        owners.add(name)
+        expected.append((doc, text, len(words), len(hit), sorted(owners)))
+    found = decontaminate.benchmark_hits(spark.createDataFrame(texts, "doc_id long, text string").repartition(3),
+                                         spark.createDataFrame(items, "item_id string, text string"), 4).collect()
+    assert sorted(((*r.row, r.n_words, r.n_hit, r["items"]) for r in found), key=str) == sorted(expected, key=str)
+    assert all(sum(len(split(r.row.text[p.start:p.end])) for p in r.passages) == r.n_hit for r in found)
 
 
 def test_apportionment_matches_highest_quotients(spark):
