@@ -39,6 +39,25 @@ def json_type(v: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
+def _short_numbers(body: str | None) -> str | None:
+    try:
+        return body and json.dumps(json.loads(body, parse_int=lambda _: 0, parse_float=lambda _: 0.5))
+    except (ValueError, RecursionError):
+        return None
+
+
+def parse_for_types(body: Column) -> Column:
+    """A JSON object as VARIANT for reading types only: :func:`json_type` is exact for numbers of any length.
+
+    A VARIANT does not keep how a number of 19 digits or more was written.
+    Bodies with such numbers are parsed with short ones in their place.
+    """
+    @F.arrow_udf("string")
+    def shorten(bodies: pa.Array) -> pa.Array:
+        return pa.array([_short_numbers(b) for b in bodies.to_pylist()], pa.string())
+    return F.parse_json(F.coalesce(shorten(F.when(body.rlike("[0-9]{19}"), body)), body))
+
+
 def get(v: Column, path: str) -> Column:
     """Sub-value at a JSON path as VARIANT, NULL when absent."""
     return F.try_variant_get(v, path, "variant")

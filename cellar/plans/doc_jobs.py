@@ -108,7 +108,8 @@ def sort_docs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame
 
 def profile_doc_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field paths with their JSON types and occurrence counts."""
-    return D.profile_schema(collection(spark, data_dir))
+    newest = newest_versions(read_table(spark, data_dir, "student_docs"), "doc_id", "updated", "body")
+    return D.profile_schema(newest.where(J.is_json_object_text(F.col("body"))).select(J.parse_for_types(F.col("body")).alias("doc")))
 
 
 def doc_field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:

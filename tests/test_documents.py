@@ -80,6 +80,17 @@ def test_json_types_and_schema_profile(spark):
     assert got[("a[].z", "string")] == 1
 
 
+def test_numbers_of_any_length_keep_their_type(spark):
+    numbers = {"a": "1" * 42, "b": "12345678901234567890.0", "c": "-" + "9" * 5000, "d": "9223372036854775808", "e": "85.0",
+               "f": "1" * 20 + "e2", "g": "7", "h": '"' + "1" * 30 + '"'}
+    body = "{" + ", ".join(f'"{k}": {v}, "{k}s": [{v}]' for k, v in numbers.items()) + "}"
+    docs = spark.createDataFrame([(body,), ('{"g": 1}',)], "body string").select(J.parse_for_types(F.col("body")).alias("doc"))
+    got = {r.path: (r.type, r.n) for r in D.profile_schema(docs).collect() if not r.path.endswith("s")}
+    kinds = dict(zip("abcdefgh", ["integer", "number", "integer", "integer", "number", "number", "integer", "string"]))
+    assert {k: v[0] for k, v in got.items() if len(k) == 1} == kinds and got["g"] == ("integer", 2)
+    assert all(got[f"{k}s[]"] == (kind, 1) for k, kind in kinds.items())
+
+
 def test_sort_docs_puts_missing_last(spark):
     docs = collection(spark, {"a": '{"year": 2}', "b": '{"year": "3"}', "c": '{"year": 2}', "d": '{"year": 5}'})
     out = D.sort_docs(docs, J.integer_at(F.col("doc"), "$.year"), 3).collect()
