@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellar.functions.text import (
     field, first_token, int_reject_reason, parse_int32, split_fields,
 )
+from cellar.session import stored
 
 
 @dataclass(frozen=True)
@@ -135,24 +136,56 @@ def check_reject_budget(total: DataFrame, rejected_flag: str, max_bad_ratio: flo
     return n, bad
 
 
-def related_items(pairs: DataFrame, owner: str, item: str, n: int = 10, min_common: int = 2) -> DataFrame:
+def related_items(pairs: DataFrame, owner: str, item: str, n: int = 10, min_common: int = 2, bulk: int = 1000) -> DataFrame:
     """For each item the ``n`` others whose owners overlap most: item, place, related, common, similarity.
 
     ``similarity`` is the share of owners of either item that own both.
-    Repeated pairs count once. Items with fewer than ``min_common`` owners and
-    owners of a single item cannot add a row and go first; pairs of items are
-    summed within each task before they are shuffled. An owner of very many
-    items costs the square of their number.
+    Repeated pairs count once. Items with fewer than ``min_common`` owners
+    cannot add a row and go first.
+
+    Owners of more than ``bulk`` items are not expanded into pairs of items.
+    Each item keeps the list of them instead, and the lists of two items tell
+    how many they share. So only pairs that share a smaller owner are built,
+    and for items that share bulk owners alone the best ones
+    (:func:`_bulk_partners`).
     """
     owned = pairs.select(F.col(owner).alias("_o"), F.col(item).alias("_i")).dropna().distinct()
     sizes = owned.groupBy("_i").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_common)
-    kept = owned.join(sizes, "_i")
-    one, other = (kept.select("_o", F.col("_i").alias(i), F.col("_n").alias(n_i)) for i, n_i in (("_a", "_na"), ("_b", "_nb")))
-    common = one.join(other, "_o").where("_a < _b").groupBy("_a", "_b", "_na", "_nb").agg(
-        F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common)
-    both = common.withColumn("_pair", F.explode(F.array(F.struct(F.col("_a").alias("item"), F.col("_b").alias("related")),
-                                                        F.struct(F.col("_b").alias("item"), F.col("_a").alias("related")))))
+    kept = stored(owned.join(sizes, "_i"), "owned-items")
+    large = stored(kept.groupBy("_o").agg(F.count(F.lit(1)).alias("_items")).where(F.col("_items") > bulk).select("_o"), "bulk-owners")
+    listed = stored(kept.join(large, "_o").groupBy("_i", "_n").agg(F.sort_array(F.collect_list("_o")).alias("_h")), "bulk-owned")
+    small = kept.join(large, "_o", "left_anti").join(listed.select("_i", "_h"), "_i", "left")
+    one, other = (small.select("_o", *[F.col(c).alias(c + side) for c in ("_i", "_n", "_h")]) for side in "ab")
+    sharing = one.join(other, "_o").where("_ia < _ib").drop("_o").withColumn("_shared", F.lit(1))
+    both_bulk = F.coalesce(F.size(F.array_intersect("_ha", "_hb")), F.lit(0))
+    common = (sharing.unionByName(_bulk_partners(listed, n, min_common).withColumn("_shared", F.lit(0)))
+              .groupBy("_ia", "_ib", "_na", "_nb", "_ha", "_hb").agg(F.sum("_shared").alias("_shared"))
+              .withColumn("common", F.col("_shared") + both_bulk).where(F.col("common") >= min_common))
+    both = common.withColumn("_pair", F.explode(F.array(F.struct(F.col("_ia").alias("item"), F.col("_ib").alias("related")),
+                                                        F.struct(F.col("_ib").alias("item"), F.col("_ia").alias("related")))))
     ranked = both.select("_pair.*", "common", (F.col("common") / (F.col("_na") + F.col("_nb") - F.col("common"))).alias("similarity"))
     order = Window.partitionBy("item").orderBy(F.desc("similarity"), "related")
     return ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select(
         F.col("item").alias(item), "place", "related", "common", "similarity")
+
+
+def _bulk_partners(listed: DataFrame, n: int, min_common: int) -> DataFrame:
+    """Pairs of items that hold, for each item, its ``n`` best partners by shared bulk owners.
+
+    Items with the same bulk owners and number of owners are equally similar
+    to any other item by these. So the first ``n + 1`` of each such class in
+    item order stand for it (one may be the item itself), and classes are
+    compared instead of items.
+    """
+    several = listed.where(F.size("_h") >= min_common)
+    first = several.withColumn("_k", F.row_number().over(Window.partitionBy("_h", "_n").orderBy("_i"))).where(F.col("_k") <= n + 1)
+    asking = first.where("_k = 1").select(F.col("_h").alias("_h1"), F.col("_n").alias("_n1"), F.explode("_h").alias("_o"))
+    found = (asking.join(first.select("_i", "_n", "_h", F.explode("_h").alias("_o")), "_o")
+             .groupBy("_h1", "_n1", "_i", "_n", "_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_common))
+    order = Window.partitionBy("_h1", "_n1").orderBy(F.desc(F.col("_c") / (F.col("_n1") + F.col("_n") - F.col("_c"))), "_i")
+    best = found.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= n + 1)
+    own = several.select(F.col("_i").alias("_i1"), F.col("_n").alias("_n1"), F.col("_h").alias("_h1"))
+    ends = [F.struct(*[F.col(c).alias(c) for c in ("_i", "_n", "_h")]),
+            F.struct(*[F.col(c + "1").alias(c) for c in ("_i", "_n", "_h")])]
+    return best.join(own, ["_h1", "_n1"]).where("_i <> _i1").select(F.least(*ends).alias("_a"), F.greatest(*ends).alias("_b")).select(
+        *[F.col(f"_{side}.{c}").alias(c + side) for side in "ab" for c in ("_i", "_n", "_h")])

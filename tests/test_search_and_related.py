@@ -57,6 +57,34 @@ def test_related_items_match_all_pairs(spark):
     assert {(*r[:4], round(r.similarity, 9)) for r in got} == expected and len(got) == len(expected)
 
 
+def related_by_hand(rows, n):
+    owners = defaultdict(set)
+    for buyer, goods in rows:
+        owners[goods].add(buyer)
+    for a in owners:
+        ranked = sorted((-len(owners[a] & owners[b]) / len(owners[a] | owners[b]), b) for b in owners
+                        if b != a and len(owners[a] & owners[b]) >= 2)
+        yield from ((a, place, b, len(owners[a] & owners[b]), round(-s, 9)) for place, (s, b) in enumerate(ranked[:n], 1))
+
+
+@pytest.mark.parametrize("bulk", [0, 5, 20])
+def test_related_items_with_bulk_owners(spark, bulk):
+    rng = random.Random(6)
+    rows = [(f"all{k}", f"g{g}") for k in range(4) for g in range(60) if rng.random() < 0.7]
+    rows += [(f"b{rng.randrange(40)}", f"g{rng.randrange(70)}") for _ in range(150)]
+    got = keyed.related_items(spark.createDataFrame(rows, "buyer string, goods string"), "buyer", "goods", n=3, bulk=bulk).collect()
+    assert sorted((*r[:4], round(r.similarity, 9)) for r in got) == sorted(related_by_hand(rows, 3))
+
+
+def test_related_items_do_not_expand_an_owner_of_all_items(spark):
+    """One owner has 60,000 items; all pairs of them would be 1.8 billion."""
+    everything = spark.range(60000).select(F.lit("all").alias("buyer"), F.col("id").cast("string").alias("goods"))
+    couples = spark.range(60000).select(F.expr("concat('b', id div 2)").alias("buyer"), F.col("id").cast("string").alias("goods"))
+    got = keyed.related_items(everything.unionByName(couples), "buyer", "goods")
+    assert got.where("place = 1 and common = 2 and similarity = 1 and (cast(goods as int) div 2) = (cast(related as int) div 2)").count() == 60000
+    assert got.count() == 60000
+
+
 def test_repaired_replicas_read_alike(spark, tmp_dir):
     rng = random.Random(5)
     log = spark.createDataFrame(
