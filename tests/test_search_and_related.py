@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.operators import cells, keyed
+from cellar.operators import cells, keyed, search
 from cellar.operators.search import search_index
 from cellar.plans import cell_jobs
 
@@ -33,6 +33,13 @@ def test_search_index_of_odd_texts(spark):
     assert {(r.word, r.doc_id, tuple(r.positions), r.docs) for r in got} == index_by_hand(docs)
 
 
+def test_search_index_is_the_same_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(search, "HELD_CHARS", 7)
+    docs = [(i, f"w{i % 3} a b a" if i % 4 else None) for i in range(50)]
+    got = search_index(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.word, r.doc_id, tuple(r.positions), r.docs) for r in got} == index_by_hand(docs)
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 def test_search_index_of_documents(spark, data_root, tables):
     table = spark.read.parquet(os.path.join(data_root, tables, "documents.parquet")).select("doc_id", "text")
@@ -106,3 +113,22 @@ def test_repaired_replicas_read_alike(spark, tmp_dir):
         for row in mine:
             cell = (row.row_key, row.family, row.qualifier)
             assert (row.old_ts, row.old_value) == before.get(cell, (None, None)) and (row.ts, row.value) == right.get(cell, (None, None))
+
+
+def test_merged_replicas_are_shuffled_once_and_know_what_is_read(spark, tmp_dir):
+    """Markers without a time, puts without one, whole families deleted, and a qualifier that is missing."""
+    rng = random.Random(8)
+    log = spark.createDataFrame(
+        [(rng.choice("ab"), rng.choice("fg"), rng.choice(["x", "y", None]), rng.choice([None, *range(12)]), i,
+          rng.choice(["put"] * 9 + ["del_version", "del_column", "del_family"]), rng.choice(["1", "2", None])) for i in range(300)],
+        "row_key string, family string, qualifier string, ts long, seq long, op string, value string")
+    log.write.parquet(f"{tmp_dir}/log")
+    log = spark.read.parquet(f"{tmp_dir}/log")
+    replicas = [log.where(F.col("seq") % 3 != r) for r in range(3)]
+    merged = cells.merge_replicas(replicas, 6)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    rows = merged.collect()
+    assert len(rows) == 300
+    for i, table in enumerate([*replicas, log]):
+        read = {(r.row_key, r.family, r.qualifier): (6 if r.ts is None else r.ts, r.value) for r in rows if r.read_by >> i & 1}
+        assert read == {tuple(r)[:3]: tuple(r)[3:] for r in cells.latest_cells(table, 6).collect()}
