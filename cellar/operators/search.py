@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from cellar.session import stored
 
@@ -20,23 +22,37 @@ class _Letters(dict):
         return self[code]
 
 
-def word_places(text: Column) -> Column:
-    """Words of a text with their places, counted from 1, as ``array<struct<word, positions>>``.
+#: Characters of text whose words a Python worker holds at once, unless one text is longer.
+HELD_CHARS = 1_000_000
+
+
+def word_places(docs: DataFrame) -> DataFrame:
+    """One row per word and document that holds it: word, doc_id, positions (counted from 1).
 
     The text is composed (NFC) and lower-cased first; a word is a run of
     letters, combining marks and digits. A NULL text has no words.
     """
-    @F.arrow_udf("array<struct<word: string, positions: array<long>>>")
-    def split(texts: pa.Array) -> pa.Array:
-        letters, out = _Letters(), []
-        for text in texts.to_pylist():
-            places = defaultdict(list)
-            words = unicodedata.normalize("NFC", text or "").lower().translate(letters).split()
-            for place, word in enumerate(words, 1):
-                places[word].append(place)
-            out.append([{"word": word, "positions": at} for word, at in places.items()])
-        return pa.array(out, pa.list_(pa.struct([("word", pa.string()), ("positions", pa.list_(pa.int64()))])))
-    return split(text)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = _Letters()
+        for batch in batches:
+            ids, texts = batch.columns
+            words, rows, positions, held = [], [], [], 0
+            for row in range(len(texts)):
+                text, places = texts[row].as_py() or "", defaultdict(list)
+                for place, word in enumerate(unicodedata.normalize("NFC", text).lower().translate(letters).split(), 1):
+                    places[word].append(place)
+                words += places.keys()
+                positions += places.values()
+                rows += [row] * len(places)
+                held += len(text)
+                if held >= HELD_CHARS or row == len(texts) - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(words, pa.string()), ids.take(pa.array(rows, pa.int64())), pa.array(positions, pa.list_(pa.int64()))],
+                        ["word", "doc_id", "positions"])
+                    words, rows, positions, held = [], [], [], 0
+
+    schema = StructType().add("word", StringType()).add("doc_id", docs.schema["doc_id"].dataType).add("positions", ArrayType(LongType()))
+    return docs.select("doc_id", "text").mapInArrow(split, schema)
 
 
 def search_index(docs: DataFrame) -> DataFrame:
@@ -45,8 +61,7 @@ def search_index(docs: DataFrame) -> DataFrame:
     Documents are counted per word before the counts are joined back, so a
     word that most documents hold is split over tasks.
     """
-    found = stored(docs.select("doc_id", F.explode(word_places(F.col("text"))).alias("w")).select("w.word", "doc_id", "w.positions"),
-                   "word-places")
+    found = stored(word_places(docs), "word-places")
     counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     return found.join(counts, "word").select("word", "doc_id", "positions", "docs")
 
