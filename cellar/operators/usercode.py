@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 Mapper = Callable[[Any], Iterable[tuple]]
 Reducer = Callable[[Any, Iterator[Any]], Iterable[tuple]]
 
+#: Mapper output rows that a Python worker holds at once.
+HELD_ROWS = 200_000
+
 
 def _schema(spark, schema: StructType | str) -> StructType:
     if isinstance(schema, StructType):
@@ -63,8 +66,10 @@ def flat_map(df: DataFrame, fn: Mapper, schema: StructType | str,
     ``fn`` receives the value of ``input_col`` when given, else a tuple of all
     columns. Output tuples must match ``schema``. With a ``combiner`` (for
     two-column ``(key, value)`` output) each Arrow batch's pairs are combined
-    per key before they are returned, as a map-side combiner would. Inputs
-    in fewer partitions than ``min_partitions`` are spread first (``spread``).
+    per key before they are returned, as a map-side combiner would. At most
+    about ``HELD_ROWS`` rows are held at once, so a batch's pairs may be
+    combined in several steps. Inputs in fewer partitions than
+    ``min_partitions`` are spread first (``spread``).
     """
     out_schema = _schema(df.sparkSession, schema)
     names = out_schema.fieldNames()
@@ -72,11 +77,13 @@ def flat_map(df: DataFrame, fn: Mapper, schema: StructType | str,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            mapped = itertools.chain.from_iterable(map(fn, _records(batch, input_col)))
             rows: list[tuple] = []
-            for record in _records(batch, input_col):
-                rows.extend(fn(record))
-            if combiner is not None:
-                rows = _combine(rows, combiner)
+            while more := list(itertools.islice(mapped, HELD_ROWS)):
+                rows = more if combiner is None else _combine(itertools.chain(rows, more), combiner)
+                if combiner is None or len(rows) >= HELD_ROWS:
+                    yield pd.DataFrame.from_records(rows, columns=names)
+                    rows = []
             if rows:
                 yield pd.DataFrame.from_records(rows, columns=names)
 

@@ -152,3 +152,18 @@ def test_click_mapper_takes_numbers_of_any_length():
     clicks = text_jobs.click_pairs
     assert clicks("g\t" + "9" * 5000) == () and clicks("g\t-" + "0" * 5000 + "7") == (("g", -7),)
     assert clicks("g\t2147483648") == () and clicks("g\t-2147483648") == (("g", -2**31),) and clicks("g\t+0") == (("g", 0),)
+
+
+def test_flat_map_combines_in_steps(spark, monkeypatch):
+    """One text of a thousand words; the combiner never gets more than the rows held and what it made of those before."""
+    monkeypatch.setattr(usercode, "HELD_ROWS", 3)
+
+    def total(key, values):
+        values = list(values)
+        assert len(values) <= 4
+        return [(key, sum(values))]
+
+    texts = spark.createDataFrame([("a b " * 500,), (None,), ("c",)], "text string").coalesce(1)
+    for combiner in (total, None):
+        pairs = usercode.flat_map(texts, lambda t: ((w, 1) for w in (t or "").split()), "word string, n long", "text", combiner, 1)
+        assert {tuple(r) for r in pairs.groupBy("word").sum("n").collect()} == {("a", 500), ("b", 500), ("c", 1)}
