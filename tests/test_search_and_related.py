@@ -132,3 +132,19 @@ def test_merged_replicas_are_shuffled_once_and_know_what_is_read(spark, tmp_dir)
     for i, table in enumerate([*replicas, log]):
         read = {(r.row_key, r.family, r.qualifier): (6 if r.ts is None else r.ts, r.value) for r in rows if r.read_by >> i & 1}
         assert read == {tuple(r)[:3]: tuple(r)[3:] for r in cells.latest_cells(table, 6).collect()}
+
+
+def test_cells_read_alike_beside_more_markers_than_can_be_sent(spark):
+    rng = random.Random(9)
+    log = spark.createDataFrame(
+        [(rng.choice("abc"), rng.choice("fg"), rng.choice(["x", "y", None]), rng.choice([None, *range(15)]), i,
+          rng.choice(["put"] * 12 + ["del_version", "del_column", "del_family"]), str(i)) for i in range(400)],
+        "row_key string, family string, qualifier string, ts long, seq long, op string, value string")
+    expected = sorted(map(str, cells.visible_puts(log, 7).collect()))
+    spark.conf.set("cellar.markers.broadcastBytes", "0")
+    try:
+        apart = cells.latest(cells.visible_puts(log, 7))
+        assert sorted(map(str, cells.visible_puts(log, 7).collect())) == expected and len(expected) > 50
+        assert apart._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("cellar.markers.broadcastBytes")
