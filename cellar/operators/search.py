build_search_index: shuffle the words once and join the counts once

Symptom: Building the index shuffled every word's places twice and joined them to the document counts twice.
Evidence: Sorting the joined rows into ranges first samples them, which ran the whole join for the sample and again for the shuffle. Over 0.10 GB of documents the job had written 549 MB of shuffle when it ran into its scratch disk limit at 0.71 GB.
Fix: The rows are written where the join by word leaves them, sorted in each file. Stored counts let Spark split the rows of a word that most documents hold. Small Bloom filters take over from word ranges when a word is looked up.
Effect: at 1 GB of input CPU 1781 -> 1040 s, shuffle 6.79 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.56 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 340 -> 302 MB; at 6 GB of input CPU 8043 -> 6042 s, shuffle 40.63 -> 25.20 GB, spill 2.79 -> 2.13 GB, read 27.00 -> 27.54 GB, longest task 61 -> 56 s, peak JVM execution memory of a task 977 -> 872 MB; with hot keys, at 1 GB of input CPU 440 -> 378 s, shuffle 1.37 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.87 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 344 -> 403 MB.

@@ -58,16 +58,22 @@ def word_places(docs: DataFrame) -> DataFrame:
 def search_index(docs: DataFrame) -> DataFrame:
     """One row per word and document that holds it: word, doc_id, positions, docs (documents with the word).
 
-    Documents are counted per word before the counts are joined back, so a
-    word that most documents hold is split over tasks.
+    The rows are shuffled once, by word, and joined to the counts there, so
+    they can be stored as they lie. The counts are stored first: Spark splits
+    a partition over tasks, such as that of a word most documents hold, only
+    if both sides of a join come straight from a shuffle.
     """
     found = stored(word_places(docs), "word-places")
-    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
-    return found.join(counts, "word").select("word", "doc_id", "positions", "docs")
+    counts = stored(found.groupBy("word").agg(F.count(F.lit(1)).alias("docs")), "word-counts")
+    return found.join(counts.hint("shuffle_hash"), "word").select("word", "doc_id", "positions", "docs")
 
 
 def write_search_index(index: DataFrame, path: str) -> None:
-    """Store an index sorted by word, so that looking up one word reads few row groups."""
-    (index.repartitionByRange(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word", "doc_id")
-     .sortWithinPartitions("word", "doc_id")
-     .write.option("parquet.bloom.filter.enabled#word", "true").parquet(path))
+    """Store an index, partitioned by word as :func:`search_index` returns it, with each file sorted by word.
+
+    Looking up one word reads few pages: Bloom filters rule out files without
+    it. They are much smaller than a dictionary of words, which would be read first.
+    """
+    (index.sortWithinPartitions("word", "doc_id").write
+     .options(**{"parquet.bloom.filter.enabled#word": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+                 "parquet.enable.dictionary#word": "false"}).parquet(path))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators import cells, keyed, search
-from cellar.operators.search import search_index
+from cellar.operators.search import search_index, write_search_index
 from cellar.plans import cell_jobs
 
 
@@ -48,6 +48,46 @@ def test_search_index_of_documents(spark, data_root, tables):
     assert {(r.word, r.doc_id, tuple(r.positions), r.docs) for r in got} == expected and len(got) == len(expected)
 
 
+def test_stored_search_index_is_computed_once_and_sorted(spark, tmp_dir):
+    docs = [(i, f"w{i % 7} both w{i % 5}" if i % 9 else None) for i in range(200)] + [(1, "twice")] * 2
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    index = search_index(spark.createDataFrame(docs, "doc_id long, text string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_search_index(index.mapInArrow(counted, index.schema), f"{tmp_dir}/index")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = spark.read.parquet(f"{tmp_dir}/index").select("*", F.input_file_name().alias("file")).collect()
+    assert computed.value == len(rows) == index.count()
+    assert [(r.positions, r.docs) for r in rows if r.word == "twice"] == [([1], 2)] * 2
+    files = defaultdict(list)
+    for r in rows:
+        files[r.file].append((r.word, r.doc_id))
+    assert len(files) > 1 and all(part == sorted(part) for part in files.values())
+    assert len({(r.word, r.file) for r in rows}) == len({r.word for r in rows})
+
+
+def test_search_index_splits_a_word_of_all_documents(spark):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        index = search_index(spark.range(0, 4000, 1, 4).selectExpr("id AS doc_id", "concat('all w', id % 40) AS text"))
+        assert index.where("docs = 4000 and word = 'all' or docs = 100").count() == 8000
+        index.collect()
+        assert "skew=true" in index._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def test_related_items_match_all_pairs(spark):
     rng = random.Random(4)
     rows = [(f"b{int(rng.random() ** 2 * 30)}", f"g{rng.randrange(25)}") for _ in range(300)] + [(None, "g1"), ("b1", None), ("solo", "rare")]
