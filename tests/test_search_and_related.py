@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellar.operators import cells, keyed, search
 from cellar.operators.search import search_index, write_search_index
 from cellar.plans import cell_jobs
+from cellar.session import stored
 
 
 def index_by_hand(docs):
@@ -155,6 +156,28 @@ def test_repaired_replicas_read_alike(spark, tmp_dir):
             assert (row.old_ts, row.old_value) == before.get(cell, (None, None)) and (row.ts, row.value) == right.get(cell, (None, None))
 
 
+def test_repair_keeps_only_mutations_that_differ(spark, tmp_dir, monkeypatch):
+    """Of 300 cells one replica lacks two and the marker of a third; a repeated row stays repeated."""
+    rows = [(f"r{i}", "f", None if i % 3 else "x", i, i, "put", str(i)) for i in range(300)]
+    rows += [("r7", "f", None, 7, 300, "del_column", None), ("r8", "f", None, None, 301, "put", None), rows[9]]
+    log = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, seq long, op string, value string")
+    log.write.parquet(f"{tmp_dir}/0")
+    log.where("seq not in (1, 2, 300)").write.parquet(f"{tmp_dir}/1")
+    kept = []
+
+    def keep(df, name):
+        kept.append(stored(df, name))
+        return kept[-1]
+
+    monkeypatch.setattr(cell_jobs, "stored", keep)
+    report = cell_jobs.repair_stale_replicas(spark, [f"{tmp_dir}/0", f"{tmp_dir}/1"], f"{tmp_dir}/repaired").collect()
+    assert sorted((r.replica, r.row_key, r.state) for r in report) == [(1, "r1", "missing"), (1, "r2", "missing"), (1, "r7", "extra")]
+    assert sorted(r.seq for r in kept[0].collect()) == [1, 2, 7, 300]
+    for i in range(2):
+        repaired = spark.read.parquet(f"{tmp_dir}/repaired/replica={i}").collect()
+        assert sorted(map(repr, repaired)) == sorted(map(repr, log.collect()))
+
+
 def test_merged_replicas_are_shuffled_once_and_know_what_is_read(spark, tmp_dir):
     """Markers without a time, puts without one, whole families deleted, and a qualifier that is missing."""
     rng = random.Random(8)
